@@ -6,6 +6,7 @@ import pytest
 
 from airshed.plans import model as M
 from airshed.plans import reports as R
+from airshed.plans import sources as SRC
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -78,3 +79,27 @@ def test_job_matches_sql(spark, folder, name):
     cols = [d[0] for d in con.description]
     assert got.columns == cols, f"columns differ: {got.columns} vs {cols}"
     assert_same_rows(got.collect(), expected, ordered=name in ORDERED)
+
+
+SOURCE_CASES = {
+    "standardize_psi_history": (SRC.standardize_psi_history, SRC.STANDARDIZE_PSI_HISTORY_SQL),
+    "standardize_pm25_history": (SRC.standardize_pm25_history, SRC.STANDARDIZE_PM25_HISTORY_SQL),
+    "history_coordinate_fill": (SRC.history_coordinate_fill, SRC.HISTORY_COORDINATE_FILL_SQL),
+    "reject_summary": (SRC.reject_summary, SRC.REJECT_SUMMARY_SQL),
+    "file_lineage": (SRC.file_lineage, SRC.FILE_LINEAGE_SQL),
+    "landing_path": (SRC.landing_path, SRC.LANDING_PATH_SQL),
+    "fetch_retry_list": (SRC.fetch_retry_list, SRC.FETCH_RETRY_LIST_SQL),
+    "audit_landing": (SRC.audit_landing, SRC.AUDIT_LANDING_SQL),
+    "registry_mismatches": (SRC.registry_mismatches, SRC.REGISTRY_MISMATCHES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SOURCE_CASES))
+def test_source_job_matches_sql(spark, folder, name):
+    job, sql = SOURCE_CASES[name]
+    got = job(spark, folder)
+    con = duck(folder)
+    expected = con.execute(sql).fetchall()
+    cols = [d[0] for d in con.description]
+    assert got.columns == cols
+    assert_same_rows(got.collect(), expected)
