@@ -97,9 +97,21 @@ def _rows_for_dates(raw: DataFrame, dates: list[dt.date]) -> DataFrame:
     return near.join(keys, ["ts", "region"], "left_semi")
 
 
-def refresh_layers(psi_raw: DataFrame, pm25_raw: DataFrame, root: str, dates: Iterable[dt.date]) -> list[dt.date]:
+ALL_LAYERS = ("unified", "wide", "fact", "hourly", "daily", "date_dim", "location_dim")
+
+
+def refresh_layers(
+    psi_raw: DataFrame,
+    pm25_raw: DataFrame,
+    root: str,
+    dates: Iterable[dt.date],
+    layers: Iterable[str] = ALL_LAYERS,
+) -> list[dt.date]:
     """Recompute the stored layers for ``dates`` only, then both dimensions.
 
+    ``layers`` limits the work to some layers (unified readings are always
+    stored, since the others are computed from them).
+
     ``psi_raw`` and ``pm25_raw`` are the raw tables including the new rows.
     Dates whose rows all vanished lose their layer rows; other dates are not
     rewritten.  Safe to repeat: every step overwrites with a deterministic
@@ -112,14 +124,20 @@ def refresh_layers(psi_raw: DataFrame, pm25_raw: DataFrame, root: str, dates: It
     unified = unified_readings(_rows_for_dates(psi_raw, dates), _rows_for_dates(pm25_raw, dates)).where(
         F.col("reading_date").isin(*dates)
     )
+    layers = set(layers)
     write_layer(unified, root, "unified", dates)
     stored = read_layer(spark, root, "unified").where(F.col("reading_date").isin(*dates))
-    write_layer(wide_table(stored), root, "wide", dates)
-    write_layer(fact_table(stored), root, "fact", dates)
-    write_layer(hourly_by_region(stored), root, "hourly", dates)
-    hourly = read_layer(spark, root, "hourly").where(F.col("measurement_date").isin(*dates))
-    write_layer(daily_by_region(hourly), root, "daily", dates)
-    _write_dimensions(spark, root)
+    if "wide" in layers:
+        write_layer(wide_table(stored), root, "wide", dates)
+    if "fact" in layers:
+        write_layer(fact_table(stored), root, "fact", dates)
+    if layers & {"hourly", "daily"}:
+        write_layer(hourly_by_region(stored), root, "hourly", dates)
+    if "daily" in layers:
+        hourly = read_layer(spark, root, "hourly").where(F.col("measurement_date").isin(*dates))
+        write_layer(daily_by_region(hourly), root, "daily", dates)
+    if "wide" in layers and layers & {"date_dim", "location_dim"}:
+        _write_dimensions(spark, root)
     return dates
 
 
