@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import profiles as P
 from airshed.operators import reports as R
+from airshed.operators.dashboard import dashboard_frame
+from airshed.operators.forecast import daily_aqi_forecast as _forecast
+from airshed.operators.model import wide_table
 from airshed.operators.rollups import daily_by_region as _daily
+from airshed.operators.rollups import hourly_by_region as _hourly
 from airshed.plans.common import (
     DAILY_WITH,
     GATE_AVG_SQL,
@@ -22,6 +26,20 @@ from airshed.plans.common import (
     raw_psi,
     wide,
 )
+from airshed.plans.common import unified as _unified
+
+
+def dashboard_render(spark: SparkSession, data_dir: str, date=None, region: str | None = None) -> DataFrame:
+    """Every panel of one dashboard refresh, stacked in one long table."""
+    u = _unified(spark, data_dir)
+    h = _hourly(u)
+    return dashboard_frame(h, _daily(h), wide_table(u), date, region)
+
+
+def daily_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day AQI forecast per region with held-out errors of the model and of persistence."""
+    h = hourly(spark, data_dir)
+    return _forecast(_daily(h), h)
 
 
 def hourly_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
