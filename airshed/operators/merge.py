@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.schemas import PSI_MEASURES
+from airshed.storage import checkpoint_root
 
 KEY = ("ts", "region")
 
@@ -148,9 +149,9 @@ def ordered_batch_replay(raw: DataFrame, measures: Sequence[str] = PSI_MEASURES)
 
     Computed without a sequential loop: each key's rows are first reduced to
     the best row per batch (partial aggregation), then a window per key
-    compares a batch's best row with the best of all earlier batches.  Only
-    the per-batch summary (one row per batch, far fewer than readings) is
-    ordered globally to number the steps and accumulate the key total.
+    compares a batch's best row with the best of all earlier batches.  Steps
+    and key totals are then numbered with distributed running totals over
+    the per-batch summary, which can be as long as the table itself.
     """
     order = upsert_order(measures)
     batches = raw.groupBy("source_file", "load_ts").agg(F.count(F.lit(1)).alias("rows"))
@@ -168,17 +169,55 @@ def ordered_batch_replay(raw: DataFrame, measures: Sequence[str] = PSI_MEASURES)
         F.count(F.when(F.col("changed"), 1)).alias("keys_changed"),
         F.count(F.when(F.col("is_new"), 1)).alias("new_keys"),
     )
-    steps = Window.orderBy("load_ts", "source_file")
-    return (
-        batches.join(effects, ["load_ts", "source_file"], "left")
-        .select(
-            F.row_number().over(steps).cast("bigint").alias("step"),
-            "source_file",
-            "load_ts",
-            F.col("rows").cast("bigint").alias("rows"),
-            F.coalesce("keys_changed", F.lit(0)).cast("bigint").alias("keys_changed"),
-            F.sum(F.coalesce("new_keys", F.lit(0))).over(steps.rowsBetween(Window.unboundedPreceding, 0))
-            .cast("bigint")
-            .alias("keys_total"),
-        )
+    summary = batches.join(effects, ["load_ts", "source_file"], "left").select(
+        "source_file",
+        "load_ts",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.coalesce("keys_changed", F.lit(0)).cast("bigint").alias("keys_changed"),
+        F.coalesce("new_keys", F.lit(0)).cast("bigint").alias("new_keys"),
+    )
+    numbered = running_totals(summary, ["load_ts", "source_file"], "new_keys")
+    return numbered.select(
+        F.col("_position").alias("step"),
+        "source_file",
+        "load_ts",
+        "rows",
+        "keys_changed",
+        F.col("_running").alias("keys_total"),
+    )
+
+
+def running_totals(df: DataFrame, order: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Add ``_position`` (1-based rank by ``order``) and ``_running`` (running sum of ``value``).
+
+    A global window would pull every row into one task.  Instead rows are
+    range-partitioned by ``order`` (sampled bounds, so a dense stretch of
+    keys is split like any other), numbered and summed within each range,
+    and shifted by the totals of all earlier ranges.  Those totals have one
+    row per range, which bounds what is broadcast.  ``order`` must identify
+    rows uniquely for positions to be deterministic.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    # Checkpointed (to the shared checkpoint folder) so both uses below see
+    # the same range assignment, even if a stage has to be recomputed.
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_range").orderBy(*order)
+    local = ranged.select(
+        "*",
+        F.row_number().over(within).alias("_local_position"),
+        F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_local_running"),
+    )
+    per_range = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        "_range",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"),
+    )
+    return local.join(F.broadcast(offsets), "_range").select(
+        *df.columns,
+        (F.col("_local_position") + F.col("_n_before")).cast("bigint").alias("_position"),
+        (F.col("_local_running") + F.col("_s_before")).cast("bigint").alias("_running"),
     )
