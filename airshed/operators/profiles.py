@@ -110,3 +110,51 @@ def approx_aqi_percentiles(wide: DataFrame, accuracy: int = 10000) -> DataFrame:
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+# Health bands of the index: name and inclusive upper bound, lowest first; the
+# last band has no upper bound.
+AQI_BANDS = (
+    ("good", 50.0),
+    ("moderate", 100.0),
+    ("unhealthy", 200.0),
+    ("very_unhealthy", 300.0),
+    ("hazardous", None),
+)
+
+
+def aqi_band(aqi: str | F.Column = "aqi") -> F.Column:
+    """Name of the health band an AQI value falls in (null for a null AQI)."""
+    c = F.col(aqi) if isinstance(aqi, str) else aqi
+    chain = None
+    for name, upper in AQI_BANDS:
+        cond = c.isNotNull() if upper is None else (c <= F.lit(upper))
+        chain = F.when(cond, F.lit(name)) if chain is None else chain.when(cond, F.lit(name))
+    return chain
+
+
+def aqi_band_hours(hourly: DataFrame) -> DataFrame:
+    """Hours per date, region and health band of the hourly AQI, with the band's share of the hours.
+
+    One aggregation counts every band per date and region; the counts are
+    then turned into rows, keeping the bands that occur.
+    """
+    band = aqi_band("aqi")
+    counts = hourly.groupBy("measurement_date", "region").agg(
+        F.count(F.lit(1)).alias("_all"),
+        *[F.count(F.when(band == name, 1)).alias(f"_{name}") for name, _ in AQI_BANDS],
+    )
+    rows = F.array(
+        *[F.struct(F.lit(name).alias("band"), F.col(f"_{name}").alias("hours")) for name, _ in AQI_BANDS]
+    )
+    return (
+        counts.select("measurement_date", "region", "_all", F.inline(rows))
+        .where(F.col("hours") > 0)
+        .select(
+            "measurement_date",
+            "region",
+            "band",
+            F.col("hours").cast("bigint").alias("hours"),
+            (F.col("hours") / F.col("_all")).alias("share"),
+        )
+    )

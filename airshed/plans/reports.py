@@ -143,6 +143,11 @@ def monthly_aqi_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.monthly_aqi_by_region(daily(spark, data_dir))
 
 
+def aqi_band_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per date, region and AQI health band, from the hourly layer."""
+    return P.aqi_band_hours(hourly(spark, data_dir))
+
+
 def approx_distinct_regions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_distinct_regions_per_day(raw_psi(spark, data_dir))
 
@@ -257,3 +262,12 @@ SELECT region, CAST(year(measurement_date) AS INTEGER) AS year, CAST(month(measu
        count(*) FILTER (WHERE {GATE_AVG_SQL}) AS passing_days
 FROM daily GROUP BY region, year(measurement_date), month(measurement_date)
 """
+AQI_BAND_HOURS_SQL = HOURLY_WITH + """
+, b AS (SELECT measurement_date, region,
+               CASE WHEN aqi <= 50 THEN 'good' WHEN aqi <= 100 THEN 'moderate' WHEN aqi <= 200 THEN 'unhealthy'
+                    WHEN aqi <= 300 THEN 'very_unhealthy' WHEN aqi IS NOT NULL THEN 'hazardous' END AS band
+        FROM hourly)
+SELECT measurement_date, region, band, count(*) AS hours,
+       count(*) / sum(count(*)) OVER (PARTITION BY measurement_date, region) AS share
+FROM b GROUP BY measurement_date, region, band
+"""

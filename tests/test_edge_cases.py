@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from airshed.operators import reports as R
 from airshed.operators.clean import unified_by_join, unified_readings, unmatched_feed_rows
@@ -134,3 +133,13 @@ def test_scoring_functions_in_sql_match_columns(spark, layers):
     assert sorted(via_sql.collect()) == sorted(via_cols.collect())
     plan = via_sql._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_aqi_bands_use_inclusive_upper_bounds(spark):
+    from airshed.operators.profiles import aqi_band
+
+    values = [0.0, 50.0, 50.5, 100.0, 150.0, 200.1, 300.0, 301.0, None]
+    df = spark.createDataFrame([(v,) for v in values], "aqi double")
+    got = [r.band for r in df.select(aqi_band("aqi").alias("band")).collect()]
+    assert got == ["good", "good", "moderate", "moderate", "unhealthy", "very_unhealthy", "very_unhealthy",
+                   "hazardous", None]

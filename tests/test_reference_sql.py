@@ -59,6 +59,7 @@ CASES = {
     "hour_of_day_profile": (R.hour_of_day_profile, R.HOUR_OF_DAY_PROFILE_SQL),
     "day_of_week_profile": (R.day_of_week_profile, R.DAY_OF_WEEK_PROFILE_SQL),
     "monthly_aqi_by_region": (R.monthly_aqi_by_region, R.MONTHLY_AQI_BY_REGION_SQL),
+    "aqi_band_hours": (R.aqi_band_hours, R.AQI_BAND_HOURS_SQL),
 }
 
 ORDERED = {"available_dates", "available_regions", "hourly_aqi_series", "hourly_subindex_series"}
