@@ -178,3 +178,46 @@ def reject_summary(psi_lines: DataFrame, pm25_lines: DataFrame) -> DataFrame:
         F.col("files").cast("bigint").alias("files"),
         (F.col("lines") / F.col("_all")).alias("share"),
     )
+
+
+# Field order of the history CSV files after the header line.
+HISTORY_FIELDS = {
+    "psi": ("timestamp", "region", "latitude", "longitude", "psi", "pm10", "pm25", "o3", "co", "so2", "no2"),
+    "pm2.5": ("timestamp", "region", "latitude", "longitude", "pm25_hourly"),
+}
+
+
+def read_history(spark, path: str, feed: str) -> DataFrame:
+    """History CSV files under ``path`` as staged lines, every field kept as text.
+
+    Each file is read whole, split into lines and numbered (the header is
+    line 1 and is skipped), and each line is parsed with ``from_csv``, so
+    quoted fields and commas inside them are handled and nothing is typed or
+    trimmed yet.  ``source_file`` is the file's path relative to ``path``.  A
+    history file covers one site and month, which bounds what one task
+    reads.
+    """
+    from airshed.sources.landed import relative_paths
+
+    fields = HISTORY_FIELDS[feed]
+    root = path.rstrip("/")
+    files = (
+        spark.read.format("text")
+        .option("wholetext", True)
+        .option("recursiveFileLookup", True)
+        .load(root)
+        .select(F.col("_metadata.file_path").alias("_full"), F.col("value"))
+    )
+    files = relative_paths(files, root).withColumnRenamed("path", "source_file")
+    lines = files.select("source_file", F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line")).where(
+        (F.col("pos") > 0) & (F.col("line") != "")
+    )
+    schema = ", ".join(f"`{c}` string" for c in fields)
+    parsed = lines.select(
+        "source_file",
+        (F.col("pos") + 1).cast("int").alias("line_number"),
+        F.from_csv("line", schema, {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}).alias(
+            "f"
+        ),
+    )
+    return parsed.select("source_file", "line_number", *[F.col(f"f.{c}").alias(c) for c in fields])

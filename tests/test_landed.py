@@ -138,3 +138,29 @@ def test_lineage_digest_of_empty_content(spark):
     assert got["a.json"].source_md5 == "d41d8cd98f00b204e9800998ecf8427e"
     assert got["a.json"].bytes == 0 and got["a.json"].length_ok
     assert got["b.json"].bytes == 2 and not got["b.json"].length_ok
+
+
+def test_history_files_read_as_numbered_text_lines(spark, tmp_path):
+    from airshed.sources.history import read_history, standardize_pm25_history
+
+    # made-up history files for the test
+    folder = tmp_path / "history" / "pm25"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text(
+        "timestamp,region,latitude,longitude,pm25_hourly\n"
+        "2024-06-01 01:00:00, East ,1.35,103.94,12\n"
+        '2024-06-01T02:00:00+08:00,"west, outer",,,n/a\n'
+        "\n"
+        "2024-06-01 03:00:00,north,1.42,103.82,\n"
+    )
+    (folder / "b.csv").write_text("timestamp,region,latitude,longitude,pm25_hourly\n2024-06-02 00:00:00,,1,2,3\n")
+    rows = sorted(tuple(r) for r in read_history(spark, str(tmp_path / "history"), "pm2.5").collect())
+    assert rows[0][:2] == ("pm25/a.csv", 2) and rows[0][3] == " East "
+    assert rows[1][:4] == ("pm25/a.csv", 3, "2024-06-01T02:00:00+08:00", "west, outer")
+    assert rows[2][:2] == ("pm25/a.csv", 5)
+    assert rows[3][:2] == ("pm25/b.csv", 2)
+    std = {(r.source_file, r.line_number): r for r in standardize_pm25_history(read_history(spark, str(tmp_path / "history"), "pm2.5")).collect()}
+    assert std[("pm25/a.csv", 2)].region == "east" and std[("pm25/a.csv", 2)].reject_reason is None
+    assert std[("pm25/a.csv", 3)].reject_reason == "bad_measure"
+    assert std[("pm25/a.csv", 5)].pm25_hourly is None and std[("pm25/a.csv", 5)].reject_reason is None
+    assert std[("pm25/b.csv", 2)].reject_reason == "blank_region"
