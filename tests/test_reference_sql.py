@@ -88,6 +88,7 @@ SOURCE_CASES = {
     "history_coordinate_fill": (SRC.history_coordinate_fill, SRC.HISTORY_COORDINATE_FILL_SQL),
     "reject_summary": (SRC.reject_summary, SRC.REJECT_SUMMARY_SQL),
     "file_lineage": (SRC.file_lineage, SRC.FILE_LINEAGE_SQL),
+    "landed_file_integrity": (SRC.landed_file_integrity, SRC.LANDED_FILE_INTEGRITY_SQL),
     "landing_path": (SRC.landing_path, SRC.LANDING_PATH_SQL),
     "fetch_retry_list": (SRC.fetch_retry_list, SRC.FETCH_RETRY_LIST_SQL),
     "audit_landing": (SRC.audit_landing, SRC.AUDIT_LANDING_SQL),
