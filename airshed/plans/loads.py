@@ -54,6 +54,16 @@ def append_raw(batch: DataFrame, path: str, feed: str = "psi") -> None:
     rows.write.mode("append").partitionBy("reading_date").parquet(path)
 
 
+def with_lineage(rows: DataFrame, digests: DataFrame, load_ts: dt.datetime | str) -> DataFrame:
+    """Stamp lineage on rows: their file's digest (joined by ``source_file``) and the load time.
+
+    ``digests`` has one row per file; adaptive execution broadcasts it when
+    it is small and otherwise joins it by file, splitting a file with many
+    rows across tasks.
+    """
+    return rows.join(digests, "source_file", "left").withColumn("load_ts", instant(load_ts))
+
+
 def history_batch(staged: DataFrame, feed: str, load_ts: dt.datetime | str, sites: DataFrame | None = None):
     """Standardize staged history lines; return (valid rows in raw layout, rejected lines).
 
@@ -66,17 +76,9 @@ def history_batch(staged: DataFrame, feed: str, load_ts: dt.datetime | str, site
     else:
         lines = H.standardize_pm25_history(staged)
         fields = ("timestamp", "region", "latitude", "longitude", *PM25_MEASURES)
-    digests = H.file_digests(staged, fields)
-    valid = lines.where(F.col("reject_reason").isNull()).join(digests, "source_file", "left")
-    rows = valid.select(
-        *[
-            F.lit(None).cast("timestamp_ntz").alias(c)
-            if c == "updated_at"
-            else instant(load_ts).alias(c)
-            if c == "load_ts"
-            else F.col(c)
-            for c in names(RAW_SCHEMAS[feed])
-        ]
+    valid = lines.where(F.col("reject_reason").isNull())
+    rows = with_lineage(valid, H.file_digests(staged, fields), load_ts).select(
+        *[F.lit(None).cast("timestamp_ntz").alias(c) if c == "updated_at" else F.col(c) for c in names(RAW_SCHEMAS[feed])]
     )
     rejects = lines.where(F.col("reject_reason").isNotNull()).select("source_file", "line_number", "reject_reason")
     return rows, rejects
