@@ -48,3 +48,24 @@ def test_single_shuffle_for_merge_and_join(spark, data_root):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", old)
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def _read_only_jobs():
+    import inspect
+
+    jobs = []
+    for module in (model, reports, sources):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_") or name in ("covered_days", "daily_aqi_forecast"):
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "data_dir"]:
+                jobs.append(pytest.param(fn, id=f"{module.__name__.rsplit('.', 1)[-1]}.{name}"))
+    return jobs
+
+
+@pytest.mark.parametrize("job", _read_only_jobs())
+def test_no_cross_joins_or_python(spark, data_root, job):
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert marker not in plan, marker
