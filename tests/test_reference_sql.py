@@ -93,6 +93,7 @@ SOURCE_CASES = {
     "fetch_retry_list": (SRC.fetch_retry_list, SRC.FETCH_RETRY_LIST_SQL),
     "audit_landing": (SRC.audit_landing, SRC.AUDIT_LANDING_SQL),
     "registry_mismatches": (SRC.registry_mismatches, SRC.REGISTRY_MISMATCHES_SQL),
+    "site_uptime": (SRC.site_uptime, SRC.SITE_UPTIME_SQL),
 }
 
 
