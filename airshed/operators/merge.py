@@ -147,36 +147,47 @@ def ordered_batch_replay(raw: DataFrame, measures: Sequence[str] = PSI_MEASURES)
     kept upsert row after the batch differs from before, new keys included)
     and ``keys_total`` (distinct keys in the merged state after it).
 
-    Computed without a sequential loop: each key's rows are first reduced to
-    the best row per batch (partial aggregation), then a window per key
-    compares a batch's best row with the best of all earlier batches.  Steps
-    and key totals are then numbered with distributed running totals over
-    the per-batch summary, which can be as long as the table itself.
+    Computed without a sequential loop and without gathering any key or the
+    batch list in one task.  Batches are assigned to load-order ranges with
+    sampled bounds.  Each key's rows are reduced to the best row per batch
+    (partial aggregation); a batch changes a key when its best row beats the
+    best of all earlier batches, which is the greater of the best earlier in
+    the same range (a window over one key's batches within one range) and the
+    best of the key's earlier ranges (a window over at most one row per
+    range).  Steps and key totals come from distributed running totals over
+    the per-batch summary.
     """
     order = upsert_order(measures)
-    batches = raw.groupBy("source_file", "load_ts").agg(F.count(F.lit(1)).alias("rows"))
-    per_key = raw.groupBy(*KEY, "load_ts", "source_file").agg(F.max(ranking_struct(raw, order)).alias("best"))
-    by_key = Window.partitionBy(*KEY).orderBy("load_ts", "source_file")
-    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    prev_best = F.max("best").over(earlier)
-    flagged = per_key.select(
-        "load_ts",
-        "source_file",
-        (prev_best.isNull() | (F.col("best") > prev_best)).alias("changed"),
-        prev_best.isNull().alias("is_new"),
+    batch_order = ["load_ts", "source_file"]
+    batches = range_index(
+        raw.groupBy("source_file", "load_ts").agg(F.count(F.lit(1)).cast("bigint").alias("rows")), batch_order
+    )
+    per_key = raw.groupBy(*KEY, *batch_order).agg(F.max(ranking_struct(raw, order)).alias("best"))
+    per_key = per_key.join(batches.select(*batch_order, "_range"), batch_order)
+    earlier_in_range = Window.partitionBy(*KEY, "_range").orderBy(*batch_order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    per_range = per_key.groupBy(*KEY, "_range").agg(F.max("best").alias("range_best"))
+    earlier_ranges = Window.partitionBy(*KEY).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before_range = per_range.select(*KEY, "_range", F.max("range_best").over(earlier_ranges).alias("before_range"))
+    flagged = (
+        per_key.select("*", F.max("best").over(earlier_in_range).alias("before_in_range"))
+        .join(before_range, [*KEY, "_range"])
+        .select(*batch_order, "best", F.greatest("before_in_range", "before_range").alias("prev"))
     )
-    effects = flagged.groupBy("load_ts", "source_file").agg(
-        F.count(F.when(F.col("changed"), 1)).alias("keys_changed"),
-        F.count(F.when(F.col("is_new"), 1)).alias("new_keys"),
+    effects = flagged.groupBy(*batch_order).agg(
+        F.count(F.when(F.col("prev").isNull() | (F.col("best") > F.col("prev")), 1)).alias("keys_changed"),
+        F.count(F.when(F.col("prev").isNull(), 1)).alias("new_keys"),
     )
-    summary = batches.join(effects, ["load_ts", "source_file"], "left").select(
+    summary = batches.join(effects, batch_order, "left").select(
         "source_file",
         "load_ts",
-        F.col("rows").cast("bigint").alias("rows"),
+        "rows",
         F.coalesce("keys_changed", F.lit(0)).cast("bigint").alias("keys_changed"),
         F.coalesce("new_keys", F.lit(0)).cast("bigint").alias("new_keys"),
+        "_range",
     )
-    numbered = running_totals(summary, ["load_ts", "source_file"], "new_keys")
+    numbered = running_totals(summary, batch_order, "new_keys", ranged=True)
     return numbered.select(
         F.col("_position").alias("step"),
         "source_file",
@@ -187,37 +198,47 @@ def ordered_batch_replay(raw: DataFrame, measures: Sequence[str] = PSI_MEASURES)
     )
 
 
-def running_totals(df: DataFrame, order: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
-    """Add ``_position`` (1-based rank by ``order``) and ``_running`` (running sum of ``value``).
+def range_index(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_range``: the index of its load-order range, bounds sampled by range partitioning.
 
-    A global window would pull every row into one task.  Instead rows are
-    range-partitioned by ``order`` (sampled bounds, so a dense stretch of
-    keys is split like any other), numbered and summed within each range,
-    and shifted by the totals of all earlier ranges.  Those totals have one
-    row per range, which bounds what is broadcast.  ``order`` must identify
-    rows uniquely for positions to be deterministic.
+    Checkpointed to the shared checkpoint folder, so every later use sees
+    the same assignment even if a stage has to be recomputed.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
-    # Checkpointed (to the shared checkpoint folder) so both uses below see
-    # the same range assignment, even if a stage has to be recomputed.
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    return df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+
+def running_totals(
+    df: DataFrame, order: Sequence[str], value: str, partitions: int | None = None, ranged: bool = False
+) -> DataFrame:
+    """Add ``_position`` (1-based rank by ``order``) and ``_running`` (running sum of ``value``).
+
+    A global window would pull every row into one task.  Instead rows are
+    split into ranges of ``order`` (``range_index``; pass ``ranged=True``
+    when ``df`` already carries ``_range`` from it), numbered and summed
+    within each range, and shifted by the totals of all earlier ranges.
+    Those totals have one row per range, which bounds what is broadcast.
+    ``order`` must identify rows uniquely for positions to be deterministic.
+    """
+    ranged_df = df if ranged else range_index(df, order, partitions)
     within = Window.partitionBy("_range").orderBy(*order)
-    local = ranged.select(
+    local = ranged_df.select(
         "*",
         F.row_number().over(within).alias("_local_position"),
         F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_local_running"),
     )
-    per_range = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    per_range = ranged_df.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
         "_range",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
         F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"),
     )
+    keep = [c for c in df.columns if c != "_range"]
     return local.join(F.broadcast(offsets), "_range").select(
-        *df.columns,
+        *keep,
         (F.col("_local_position") + F.col("_n_before")).cast("bigint").alias("_position"),
         (F.col("_local_running") + F.col("_s_before")).cast("bigint").alias("_running"),
     )
