@@ -67,11 +67,16 @@ class HttpFetcher:
 def previous_day_manifest(
     spark: SparkSession, as_of: dt.datetime, tz: str = "Asia/Singapore", feeds=("psi", "pm2.5")
 ) -> DataFrame:
-    """Requests for the day before ``as_of`` in local time ``tz``."""
+    """Requests for the day before ``as_of`` in local time ``tz``.
+
+    ``as_of`` (naive values are UTC) is turned into UTC wall-clock time and
+    converted to ``tz`` with ``convert_timezone`` on TIMESTAMP_NTZ values,
+    so the session time zone plays no part.
+    """
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
-    text = as_of.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S") + "+00:00"
-    local = F.from_utc_timestamp(F.lit(text).cast("timestamp"), tz)
+    text = as_of.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.lit(text).cast("timestamp_ntz"))
     day = spark.range(1).select(F.date_sub(F.to_date(local), 1).alias("d")).first()["d"]
     return request_manifest(spark, day, day, feeds)
 
