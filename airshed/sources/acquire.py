@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.quality import audit_landing, request_manifest
+from airshed.operators.downloads import audit_landing, request_manifest
 from airshed.sources.landed import read_landing_folder
 
 FETCHED_SCHEMA = (

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from airshed.operators.quality import request_manifest
+from airshed.operators.downloads import request_manifest
 from airshed.sources.acquire import (
     audit_landing_folder,
     daily_feed_download,
