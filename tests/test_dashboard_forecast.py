@@ -49,3 +49,16 @@ def test_forecast_beats_persistence_on_held_out_days(spark, data_root):
     first = rows[0]
     assert first.holdout_rows > 0 and first.train_rows > first.holdout_rows
     assert first.model_rmse < first.persistence_rmse
+
+
+def test_dashboard_from_stored_layers_equals_raw_path(spark, data_root, tmp_path):
+    from airshed.plans.layers import full_layer_rebuild
+    from airshed.plans.serve import dashboard_from_layers
+
+    folder = os.path.join(data_root, "sf0.001")
+    full_layer_rebuild(spark, folder, root=str(tmp_path)).count()
+    served = dashboard_from_layers(spark, str(tmp_path)).collect()
+    assert sorted(served) == sorted(reports.dashboard_render(spark, folder).collect())
+    day = max(r.measurement_date for r in served if r.panel == "date_picker")
+    plan = dashboard_from_layers(spark, str(tmp_path), date=day)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(measurement_date" in plan
