@@ -10,7 +10,7 @@ from airshed.plans.common import wide as wide_job
 from tests.compare import duck
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_regions_estimate(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     exact = dict(duck(path).execute(
