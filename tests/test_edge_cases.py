@@ -143,3 +143,18 @@ def test_aqi_bands_use_inclusive_upper_bounds(spark):
     got = [r.band for r in df.select(aqi_band("aqi").alias("band")).collect()]
     assert got == ["good", "good", "moderate", "moderate", "unhealthy", "very_unhealthy", "very_unhealthy",
                    "hazardous", None]
+
+
+def test_least_polluted_by_date_without_any_valid_region(spark):
+    from airshed.operators.reports import least_polluted_by_date
+    from tests.builders import frames, pm25_row, psi_row
+
+    day = dt.date(2025, 5, 8)
+    psi, pm25 = frames(
+        spark,
+        [psi_row(day, 0, 0, "east", 10.0, 0.0, 0.0, 0.0, 0.0), psi_row(day, 0, 0, "west", 0.0, 5.0, 5.0, 0.0, 0.0)],
+        [pm25_row(day, 0, 0, "east", 1.0), pm25_row(day, 0, 0, "west", 1.0)],
+    )
+    daily = daily_by_region(hourly_by_region(unified_readings(psi, pm25)))
+    rows = [tuple(r) for r in least_polluted_by_date(daily).collect()]
+    assert rows == [(day, "east", 0.0, None, None)]
