@@ -158,3 +158,11 @@ def test_least_polluted_by_date_without_any_valid_region(spark):
     daily = daily_by_region(hourly_by_region(unified_readings(psi, pm25)))
     rows = [tuple(r) for r in least_polluted_by_date(daily).collect()]
     assert rows == [(day, "east", 0.0, None, None)]
+
+
+def test_top_k_returns_fewer_rows_when_a_date_has_fewer_regions(layers):
+    _, _, _, _, daily = layers
+    ranked = [(r["rank"], r.region, r.aqi) for r in R.most_polluted_top_k(daily, 10).orderBy("rank").collect()]
+    assert ranked == [(1, "east", 45.0), (2, "south", 45.0), (3, "west", 40.0), (4, "north", 0.0)]
+    with pytest.raises(ValueError):
+        R.most_polluted_top_k(daily, 0)
