@@ -166,3 +166,11 @@ def test_top_k_returns_fewer_rows_when_a_date_has_fewer_regions(layers):
     assert ranked == [(1, "east", 45.0), (2, "south", 45.0), (3, "west", 40.0), (4, "north", 0.0)]
     with pytest.raises(ValueError):
         R.most_polluted_top_k(daily, 0)
+
+
+def test_date_bounds_of_an_empty_layer_is_one_null_row(spark):
+    from airshed.schemas import HOURLY
+
+    empty = spark.createDataFrame([], HOURLY)
+    assert [tuple(r) for r in R.date_bounds(empty).collect()] == [(None, None)]
+    assert R.most_polluted(empty.select("measurement_date", "region", "aqi")).collect() == []
