@@ -49,23 +49,23 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     the two new ones are replaced.
     """
     work = Workspace(docs.sparkSession, "line-dedup")
-    order = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id"), F.col("row_key"), F.col("line0"))
-    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    windows = work.store(rows.select("doc_id", "row_key", F.inline(_windows(F.col("text")))))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id"), F.col("_row_key"), F.col("line0"))
+    rows = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    windows = work.store(rows.select("doc_id", "_row_key", F.inline(_windows(F.col("text")))))
     repeated = work.store(windows.groupBy("window").agg(F.count("*").alias("n"), F.min(order).alias("first")).where("n > 1").select("window", "first"))
     later = windows.join(repeated, "window").where(order > F.col("first"))
     marked = work.store(
-        later.select("row_key", F.explode(F.array(*(f"line{k}" for k in range(LINES)))).alias("line"))
-        .groupBy("row_key").agg(F.collect_set("line").alias("cut"))
+        later.select("_row_key", F.explode(F.array(*(f"line{k}" for k in range(LINES)))).alias("line"))
+        .groupBy("_row_key").agg(F.collect_set("line").alias("_cut"))
     )
     lines = F.split("text", "\n", -1)
-    cut = F.map_from_arrays("cut", "cut")
+    cut = F.map_from_arrays("_cut", "_cut")
     left = F.filter(F.transform(lines, lambda x, i: F.when(~F.map_contains_key(cut, i), x)), lambda x: x.isNotNull())
-    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return (
-        rows.join(marked, "row_key", "left")
-        .withColumns({"text": text, "lines_removed": F.coalesce(F.size("cut"), F.lit(0)), "emptied": F.col("cut").isNotNull() & ~text.rlike(r"\S")})
-        .drop("row_key", "cut")
+        rows.join(marked, "_row_key", "left")
+        .withColumns({"text": text, "lines_removed": F.coalesce(F.size("_cut"), F.lit(0)), "emptied": F.col("_cut").isNotNull() & ~text.rlike(r"\S")})
+        .drop("_row_key", "_cut")
     )
 
 

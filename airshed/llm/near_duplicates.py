@@ -240,6 +240,20 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8, rec
     )
 
 
+def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """``docs`` with one document of each class, that with the smallest ``doc_id``.
+
+    Rows repeated with the same ``doc_id`` count once.  Rows without a ``doc_id``
+    cannot be told apart and all stay.
+    """
+    work = Workspace(docs.sparkSession, "drop-near-duplicates")
+    classes = near_duplicates(docs, ngram, threshold, recall).where("doc_id is not null")
+    counted = work.store(classes.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("class_id").alias("class_id")).where("n > 1 or class_id <> doc_id"))
+    others = docs.join(counted, "doc_id", "left_anti")
+    repeated = docs.join(counted.where("class_id = doc_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return others.unionByName(repeated)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near copies of every document of the ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -82,8 +82,8 @@ def _repeated_words(words: Column) -> Column:
     ).otherwise(0)
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the measures of every whole text; a null text has no words."""
+def text_measures() -> Column:
+    """Measures of the whole ``text``; a null text has no words."""
     text = F.coalesce("text", F.lit(""))
 
     def measures(words: Column) -> Column:
@@ -102,24 +102,23 @@ def text_measures(docs: DataFrame) -> DataFrame:
         )
 
     words = F.filter(F.split(text, SPACE, -1), lambda w: w != "")
-    measured = docs.select("doc_id", _let(words, measures).alias("m"))
-    return measured.select("doc_id", *(F.col(f"m.{f.name}").cast("long").alias(f.name) for f in measured.schema["m"].dataType))
+    return _let(words, measures)
 
 
 def rules() -> list[Rule]:
     """The voting rules, each on a measure that is low for ordinary prose."""
     def per_word(name: str) -> Column:
-        return F.col(name) / F.greatest(F.col("n_words"), F.lit(1))
+        return F.col(f"_m.{name}") / F.greatest(F.col("_m.n_words"), F.lit(1))
 
-    letters = F.greatest(F.col("word_chars"), F.lit(1))
-    long_text = F.col("n_words") >= 50
+    letters = F.greatest(F.col("_m.word_chars"), F.lit(1))
+    long_text = F.col("_m.n_words") >= 50
     return [
         Rule("symbols", per_word("n_symbols"), 0.02, 0.1),
-        Rule("alphanumerics", 1 - F.col("n_alphanumerics") / letters, 0.08, 0.12),
-        Rule("shouting", F.greatest(F.col("n_capitals") / letters, 2 * F.col("n_exclamations") / letters), 0.15, 0.3),
-        Rule("sentence_length", F.when(long_text, F.col("n_words") / F.greatest(F.col("n_sentences"), F.lit(1))), 40, 100),
+        Rule("alphanumerics", 1 - F.col("_m.n_alphanumerics") / letters, 0.08, 0.12),
+        Rule("shouting", F.greatest(F.col("_m.n_capitals") / letters, 2 * F.col("_m.n_exclamations") / letters), 0.15, 0.3),
+        Rule("sentence_length", F.when(long_text, F.col("_m.n_words") / F.greatest(F.col("_m.n_sentences"), F.lit(1))), 40, 100),
         Rule("repetition", F.greatest(per_word("n_repeat_words"), 5 * per_word("n_dup_lines")), 0.1, 0.2),
-        Rule("function_words", F.when(long_text, -F.col("n_function_words")), -3, -1.5),
+        Rule("function_words", F.when(long_text, -F.col("_m.n_function_words")), -3, -1.5),
     ]
 
 
@@ -168,34 +167,41 @@ def estimate_accuracies(patterns: list[tuple[list[int], int]], rounds: int = 200
     return found
 
 
+def _judged(docs: DataFrame, columns: list[str], min_words: int, max_repeated_percent: int, least: float) -> DataFrame:
+    """The given columns of every row, with its measures, votes and verdict in ``_verdict``."""
+    work = Workspace(docs.sparkSession, "quality-rules")
+    measured = docs.select(*columns, text_measures().alias("_m"))
+    votes = [F.when(r.measure <= r.good, 1).when(r.measure > r.bad, -1).otherwise(0).alias(r.name) for r in rules()]
+    stored = work.store(measured.withColumn("_votes", F.struct(*votes)))
+    patterns = stored.where("_m.n_words > 0").groupBy("_votes").count().collect()
+    found = estimate_accuracies([(list(row["_votes"]), row["count"]) for row in patterns])
+    score = F.lit(math.log(found.share / (1 - found.share)))
+    for j, rule in enumerate(rules() if patterns else []):
+        score += F.element_at(F.array(*(F.lit(found.evidence(j, x)) for x in (-1, 0, 1))), F.col(f"_votes.{rule.name}") + 2)
+    quality = 1 / (1 + F.exp(-score))
+    n, repeated = F.col("_m.n_words"), F.col("_m.n_repeat_words")
+    failed = (n < min_words) | (100 * repeated > max_repeated_percent * n)
+    measures = [F.col(f"_m.{c}").cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    verdict = F.struct(*measures, failed.alias("base_failed"), (~failed & (quality >= least)).alias("kept"), quality.alias("quality"), F.col("_votes").alias("votes"))
+    return stored.select(*columns, verdict.alias("_verdict"))
+
+
 def judge_quality(docs: DataFrame, min_words: int = 10, max_repeated_percent: int = 20, least: float = 0.5) -> DataFrame:
     """Measures, votes and verdict of every document.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns one row per input row:
     ``doc_id``, the measures, ``base_failed``, ``kept``, ``quality`` (posterior
-    probability of being good) and a vote per rule.  ``kept`` is false for
-    documents that fail a base rule and else says whether ``quality`` reaches
-    ``least``.  A null or blank text has no words and fails.  An empty table
-    gives an empty result.
+    probability of being good) and ``votes`` (1 good, -1 bad, 0 none).  ``kept``
+    is false for documents that fail a base rule and else says whether
+    ``quality`` reaches ``least``.  A null or blank text has no words and fails.
+    An empty table gives an empty result.
     """
-    work = Workspace(docs.sparkSession, "quality-rules")
-    judged = work.store(
-        text_measures(docs)
-        .withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
-        .withColumns({f"vote_{r.name}": F.when(r.measure <= r.good, 1).when(r.measure > r.bad, -1).otherwise(0) for r in rules()})
-    )
-    votes = [f"vote_{r.name}" for r in rules()]
-    patterns = judged.where("n_words > 0").groupBy(votes).count().collect()
-    found = estimate_accuracies([([row[v] for v in votes], row["count"]) for row in patterns])
-    score = F.lit(math.log(found.share / (1 - found.share)))
-    for j, v in enumerate(votes if patterns else []):
-        score += F.element_at(F.array(*(F.lit(found.evidence(j, x)) for x in (-1, 0, 1))), F.col(v) + 2)
-    return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (1 / (1 + F.exp(-score)) >= least)).alias("kept"),
-        (1 / (1 + F.exp(-score))).alias("quality"),
-        *votes,
-    )
+    return _judged(docs, ["doc_id"], min_words, max_repeated_percent, least).select("doc_id", "_verdict.*")
+
+
+def keep_good(docs: DataFrame, min_words: int = 10, max_repeated_percent: int = 20, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+    return _judged(docs, docs.columns, min_words, max_repeated_percent, least).where("_verdict.kept").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
