@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.llm.membership import may_contain
 from airshed.llm.workspace import Workspace
 
 LINES = 3
@@ -62,9 +63,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     cut = F.map_from_arrays("_cut", "_cut")
     left = F.filter(F.transform(lines, lambda x, i: F.when(~F.map_contains_key(cut, i), x)), lambda x: x.isNotNull())
     text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    listed = may_contain(marked, "_row_key")(F.col("_row_key"))
+    joined = rows.where(listed).join(marked, "_row_key", "left")
+    whole = rows.where(~listed).withColumn("_cut", F.lit(None).cast("array<int>"))
     return (
-        rows.join(marked, "_row_key", "left")
-        .withColumns({"text": text, "lines_removed": F.coalesce(F.size("_cut"), F.lit(0)), "emptied": F.col("_cut").isNotNull() & ~text.rlike(r"\S")})
+        joined.unionByName(whole)
+        .withColumns({"text": text, "lines_removed": F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")), "emptied": F.col("_cut").isNotNull() & ~text.rlike(r"\S")})
         .drop("_row_key", "_cut")
     )
 
