@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from airshed.llm.graph import connected_components
 from airshed.llm.grouping import sorted_groups
 from airshed.llm.hashing import shingle_hashes, text_slices, word_hashes
+from airshed.llm.membership import may_contain
 from airshed.llm.workspace import Workspace
 
 TREES = 12
@@ -117,16 +118,31 @@ def _neighbours(depth: int, least: float, enough: float):
             while len(active := active[active - step >= run_start[active]]):
                 alike = (sketch[active] == sketch[active - step]).mean(axis=1)
                 near = active[alike >= least]
-                a.append(node[near])
-                b.append(node[near - step])
+                a.append(near)
+                b.append(near - step)
                 active, step = active[alike < enough], step + 1
             if a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+                root = _connect(len(node), np.concatenate(a), np.concatenate(b))
+                linked = np.flatnonzero(root != np.arange(len(node)))
+                yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["a", "b"])
             held = tuple(x[run_start[-1] :] for x in (node, prefix, sketch))
 
     return run
 
 
+def _connect(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Least row that each of ``n`` rows is connected to by the links between ``a`` and ``b``."""
+    root = np.arange(n)
+    while True:
+        least = np.minimum(root[a], root[b])
+        before = root.copy()
+        np.minimum.at(root, a, least)
+        np.minimum.at(root, b, least)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
 def _shingles(ngram: int):
     """Replace each text by its sorted n-gram hashes."""
 
@@ -217,7 +233,7 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8, rec
         .withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
     )
     checked = work.store(
-        rows.select("copy_key", "text").join(members, "copy_key").dropDuplicates(["node"])
+        rows.select("copy_key", "text").where(may_contain(members, "copy_key")(F.col("copy_key"))).join(members, "copy_key").dropDuplicates(["node"])
         .mapInArrow(_shingles(ngram), "copy_key long, node long, family long, copies long, parts long, part long, shingles binary")
         .select("node", "family", "copies", "part", "shingles", F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
         .withColumns({"left": F.least("part", "other"), "right": F.greatest("part", "other")})
@@ -249,8 +265,10 @@ def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8
     work = Workspace(docs.sparkSession, "drop-near-duplicates")
     classes = near_duplicates(docs, ngram, threshold, recall).where("doc_id is not null")
     counted = work.store(classes.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("class_id").alias("class_id")).where("n > 1 or class_id <> doc_id"))
-    others = docs.join(counted, "doc_id", "left_anti")
-    repeated = docs.join(counted.where("class_id = doc_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    listed = may_contain(counted.select(F.xxhash64("doc_id").alias("key")), "key")(F.xxhash64("doc_id"))
+    suspects = docs.where(listed)
+    others = docs.where(~listed).unionByName(suspects.join(counted, "doc_id", "left_anti").select(docs.columns))
+    repeated = suspects.join(counted.where("class_id = doc_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
     return others.unionByName(repeated)
 
 
