@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # fraction), optional exponent.
 NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Local wall-clock time.
-LOCAL_TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-# ISO 8601 time with a numeric offset (or Z when allowed) and optional fraction.
+LOCAL_TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+# ISO 8601 time in whole seconds with a numeric offset (or Z when allowed).
 OFFSET_TS_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-5][0-9])"
     r"(Z|([+-])([0-9]{2}):([0-9]{2}))$"
 )
 LOCAL_OFFSET_MINUTES = 8 * 60
@@ -69,15 +69,11 @@ def offset_timestamp_to_local(t: Column, allow_z: bool = False) -> Column:
     ``8 hours - offset`` with ``timestamp_add``, which is exact for NTZ values.
     """
     p = OFFSET_TS_PATTERN
-    frac = F.regexp_extract(t, p, 7)
-    seconds = (_int(t, p, 6).cast("decimal(16,9)") + F.when(frac != "", frac.cast("decimal(16,9)")).otherwise(F.lit(0))).cast(
-        "decimal(16,6)"
-    )
-    wall = F.try_make_timestamp_ntz(_int(t, p, 1), _int(t, p, 2), _int(t, p, 3), _int(t, p, 4), _int(t, p, 5), seconds)
-    zone = F.regexp_extract(t, p, 8)
-    sign = F.when(F.regexp_extract(t, p, 9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = _int(t, p, 10)
-    off_m = _int(t, p, 11)
+    wall = F.try_make_timestamp_ntz(*(_int(t, p, i) for i in range(1, 7)))
+    zone = F.regexp_extract(t, p, 7)
+    sign = F.when(F.regexp_extract(t, p, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_h = _int(t, p, 9)
+    off_m = _int(t, p, 10)
     offset_ok = (zone == "Z") | ((off_h <= 23) & (off_m <= 59))
     offset_minutes = F.when(zone == "Z", F.lit(0)).otherwise(sign * (off_h * 60 + off_m))
     shifted = F.timestamp_add("MINUTE", F.lit(LOCAL_OFFSET_MINUTES) - offset_minutes, wall)

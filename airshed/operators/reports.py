@@ -153,15 +153,22 @@ def most_polluted_top_k(daily: DataFrame, k: int = 1) -> DataFrame:
     )
 
 
+def _series_rows(hourly: DataFrame, date: DateLike, region: str | None) -> DataFrame:
+    """One region's rows of one date; the default region is the first of the whole layer, as a picker lists it."""
+    if region is not None:
+        return on_date(hourly, date).where(F.col("region") == F.lit(region))
+    return on_date(hourly, date).join(hourly.agg(F.min("region").alias("region")), "region", "left_semi")
+
+
 def hourly_aqi_series(hourly: DataFrame, date: DateLike = None, region: str | None = None) -> DataFrame:
     """Hour and AQI of one region on one date, ordered by hour; hours are not filled."""
-    rows = for_region(on_date(hourly, date), region)
+    rows = _series_rows(hourly, date, region)
     return rows.select(F.hour("measurement_time").cast("int").alias("hour"), "aqi").orderBy("hour")
 
 
 def hourly_subindex_series(hourly: DataFrame, date: DateLike = None, region: str | None = None) -> DataFrame:
     """Hour and the five average sub-indices of one region on one date, ordered by time."""
-    rows = for_region(on_date(hourly, date), region)
+    rows = _series_rows(hourly, date, region)
     return rows.orderBy("measurement_time").select(
         F.hour("measurement_time").cast("int").alias("hour"), *AVG_COLUMNS
     )

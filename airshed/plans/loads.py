@@ -19,7 +19,7 @@ from airshed.schemas import PM25_MEASURES, PM25_RAW, PSI_MEASURES, PSI_RAW, name
 from airshed.sources import history as H
 from airshed.sources import landed as L
 from airshed.sources.layer_store import by_date
-from airshed.storage import new_work_dir
+from airshed.storage import delete_work_dir, new_work_dir
 
 RAW_SCHEMAS = {"psi": PSI_RAW, "pm2.5": PM25_RAW}
 MEASURES = {"psi": PSI_MEASURES, "pm2.5": PM25_MEASURES}
@@ -125,21 +125,14 @@ def document_batch(landed: DataFrame, feed: str, load_ts=None) -> tuple[DataFram
     return rows.select(*names(RAW_SCHEMAS[feed])), rejects
 
 
-def merge_new_rows(stored: DataFrame, new_rows: DataFrame, feed: str) -> tuple[DataFrame, list[dt.date]]:
-    """Merged rows of the dates the new rows touch, and those dates.
+def _without_load_time(df: DataFrame, feed: str):
+    return F.struct(*[df[c] for c in names(RAW_SCHEMAS[feed]) if c != "load_ts"])
 
-    A new row equal to a stored row in every column but ``load_ts`` is not
-    added, so reloading files changes nothing.  Only the touched dates of the
-    stored table are read (partition pruning) and merged.
-    """
-    others = [c for c in names(RAW_SCHEMAS[feed]) if c != "load_ts"]
-    dates = sorted(r[0] for r in new_rows.select("reading_date").distinct().collect() if r[0] is not None)
-    if not dates:
-        return stored.limit(0), []
-    old = stored.where(F.col("reading_date").isin(*dates))
-    fresh = new_rows.join(old.select(*others).alias("o"), [new_rows[c].eqNullSafe(F.col(f"o.{c}")) for c in others], "left_anti")
-    merged = merge_readings(old.unionByName(fresh), MEASURES[feed])
-    return merged, dates
+
+def new_versions(rows: DataFrame, known: DataFrame, feed: str) -> DataFrame:
+    """``rows`` that differ from every row of ``known`` in more than ``load_ts``."""
+    same_key = [rows[c].eqNullSafe(known[c]) for c in ("ts", "region")]
+    return rows.join(known, [*same_key, _without_load_time(rows, feed).eqNullSafe(_without_load_time(known, feed))], "left_anti")
 
 
 def load_documents(
@@ -152,31 +145,49 @@ def load_documents(
 ) -> list[dt.date]:
     """Daily load: parse landed documents, quarantine rejects, merge into the raw table.
 
-    Only the touched ``reading_date`` partitions are rewritten, each with
-    one current row per reading.  The merged rows are staged under the raw
-    table's folder first, because a dynamic overwrite cannot read and
-    rewrite the same partitions in one job; the staged copy sits in a fresh
-    folder under the session's checkpoint root.  Returns the touched dates.
+    Only the touched ``reading_date`` partitions are rewritten, each with one
+    current row per reading.  Rows that lose a merge are kept in
+    ``<raw_path>_superseded``: a row equal to a stored or superseded one in every
+    column but ``load_ts`` is not new, so loading files again, in any order and
+    any number of times, changes nothing, even if files tie on ``updated_at``.
+    Losers are stored before the raw table is rewritten, so a load that failed in
+    between can be repeated.  Rejects already in quarantine are not added again.
+    Returns the touched dates.
     """
     rows, rejects = document_batch(landed, feed, load_ts)
     if quarantine_path:
-        rejects.write.mode("append").parquet(quarantine_path)
-    stored = read_raw(spark, raw_path, feed)
-    merged, dates = merge_new_rows(stored, rows, feed)
+        known = _stored_or_empty(spark, quarantine_path, rejects)
+        same = [rejects[c].eqNullSafe(known[c]) for c in rejects.columns]
+        rejects.join(known, same, "left_anti").write.mode("append").parquet(quarantine_path)
+    dates = sorted(r[0] for r in rows.select("reading_date").distinct().collect() if r[0] is not None)
     if not dates:
         return dates
+    touched = F.col("reading_date").isin(*dates)
+    old = read_raw(spark, raw_path, feed).where(touched)
+    superseded_path = f"{raw_path}_superseded"
+    superseded = _stored_or_empty(spark, superseded_path, old).where(touched)
+    fresh = new_versions(new_versions(rows, old, feed), superseded, feed)
     staging = new_work_dir(spark, "raw-merge")
-    by_date(merged, "reading_date").write.mode("overwrite").partitionBy("reading_date").parquet(staging)
-    (
-        read_raw(spark, staging, feed)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("reading_date")
-        .parquet(raw_path)
-    )
+    by_date(old.unionByName(fresh), "reading_date").write.partitionBy("reading_date").parquet(f"{staging}/all")
+    candidates = read_raw(spark, f"{staging}/all", feed)
+    by_date(merge_readings(candidates, MEASURES[feed]), "reading_date").write.partitionBy("reading_date").parquet(f"{staging}/merged")
+    merged = read_raw(spark, f"{staging}/merged", feed)
+    losers = new_versions(new_versions(candidates, merged, feed), superseded, feed)
+    by_date(losers, "reading_date").write.mode("append").partitionBy("reading_date").parquet(superseded_path)
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("reading_date").parquet(raw_path)
+    delete_work_dir(spark, staging)
     return dates
 
 
+def _stored_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path`` with the columns of ``like``, or an empty one if nothing is stored there yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    return spark.createDataFrame([], like.schema)
+
+
 def next_load_time(spark: SparkSession, data_dir: str) -> dt.datetime:
     """Default load time: one hour after the latest load recorded in either raw table."""
     from airshed.sources.tables import read_table
@@ -194,7 +205,6 @@ def next_load_time(spark: SparkSession, data_dir: str) -> dt.datetime:
 
 def _history_job(spark: SparkSession, data_dir: str, feed: str, load_ts, root: str | None) -> DataFrame:
     from airshed.sources.tables import read_table
-    from airshed.storage import new_work_dir
 
     root = root or new_work_dir(spark, "history-load")
     load_ts = load_ts or next_load_time(spark, data_dir)

@@ -32,3 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder for one run of one job under the checkpoint root."""
     return f"{checkpoint_root(spark)}/airshed/{purpose}-{uuid.uuid4().hex}"
+
+
+def delete_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run got from ``new_work_dir`` and no longer needs."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

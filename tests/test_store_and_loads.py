@@ -110,3 +110,33 @@ def test_history_load_appends_valid_lines_and_quarantines_rejects(spark, data_ro
     assert raw.where(F.col("reading_date").isNull() | F.col("region").isNull()).count() == 0
     assert raw.select("source_file", "source_md5").distinct().count() == raw.select("source_file").distinct().count()
     assert {r[0] for r in raw.select(F.unix_micros("load_ts")).distinct().collect()} == {1748736000000000}
+
+
+def test_loading_tied_files_again_changes_nothing(spark, tmp_path):
+    """Two files hold the same reading with equal ``updated_at`` and different values."""
+    day = dt.date(2025, 5, 9)
+    regions = [{"name": "east", "latitude": 1.35, "longitude": 103.94}]
+
+    def item(value):
+        return [{"timestamp": "2025-05-09T01:00:00+08:00", "updated_at": "2025-05-09T01:15:00+08:00", "readings": {"pm10": {"east": value}}}]
+
+    landed = _landed(spark, [("a.json", "psi", day, _doc(item(20), regions)), ("b.json", "psi", day, _doc(item(10), regions))])
+    raw_path = str(tmp_path / "psi_readings")
+    LD.append_raw(frames(spark, [], [])[0], raw_path, "psi")
+    LD.load_documents(spark, landed, "psi", dt.datetime(2025, 5, 11), raw_path)
+    first = LD.read_raw(spark, raw_path, "psi").collect()
+    assert [(r.region, r.source_file, r.pm10) for r in first] == [("east", "b.json", 10.0)]
+    for hour in (1, 2):
+        LD.load_documents(spark, landed, "psi", dt.datetime(2025, 5, 12, hour), raw_path)
+        assert LD.read_raw(spark, raw_path, "psi").collect() == first
+
+
+def test_full_replacement_ignores_the_session_overwrite_mode(spark, tmp_path):
+    row = ("a", 1.0, 2.0, 3.0, 0.0, 0.0, "O3", 3.0)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for day in (1, 2):
+            write_layer(_daily_rows(spark, [(dt.date(2025, 1, day), *row)]), str(tmp_path), "daily")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.measurement_date.day for r in read_layer(spark, str(tmp_path), "daily").collect()] == [2]
