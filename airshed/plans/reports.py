@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import profiles as P
+from airshed.operators import quality as Q
 from airshed.operators import reports as R
 from airshed.operators.dashboard import dashboard_frame
 from airshed.operators.forecast import daily_aqi_forecast as _forecast
+from airshed.operators.merge import merge_readings
 from airshed.operators.model import wide_table
 from airshed.operators.rollups import daily_by_region as _daily
 from airshed.operators.rollups import hourly_by_region as _hourly
@@ -23,10 +25,12 @@ from airshed.plans.common import (
     daily,
     gate_sql,
     hourly,
+    raw_pm25,
     raw_psi,
     wide,
 )
 from airshed.plans.common import unified as _unified
+from airshed.schemas import PM25_MEASURES, PSI_MEASURES
 
 
 def dashboard_render(spark: SparkSession, data_dir: str, date=None, region: str | None = None) -> DataFrame:
@@ -271,3 +275,9 @@ SELECT measurement_date, region, band, count(*) AS hours,
        count(*) / sum(count(*)) OVER (PARTITION BY measurement_date, region) AS share
 FROM b GROUP BY measurement_date, region, band
 """
+
+
+def feed_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation and mean gap of the two feeds' PM2.5 per site and month, to spot miscalibrated monitors."""
+    psi = merge_readings(raw_psi(spark, data_dir), PSI_MEASURES)
+    return Q.feed_consistency(psi, merge_readings(raw_pm25(spark, data_dir), PM25_MEASURES))
