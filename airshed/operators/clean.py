@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.merge import KEY, merge_readings, ranking_struct, upsert_order
+from airshed.operators.merge import KEY, insert_only_order, merge_readings, ranking_struct, upsert_order
 from airshed.schemas import PM25_MEASURES, PSI_MEASURES, UNIFIED, names
 
 NATIONAL = "national"
@@ -51,36 +51,36 @@ def join_feeds(clean_psi_df: DataFrame, clean_pm25_df: DataFrame, how: str = "in
     return clean_psi_df.join(pm25, JOIN_KEYS, how).select(*names(UNIFIED))
 
 
-def _tagged(raw: DataFrame, measures, side: str, other: str) -> DataFrame:
+def _tagged(raw: DataFrame, measures, side: str, other: str, mode: str) -> DataFrame:
+    order = upsert_order(measures) if mode == "upsert" else insert_only_order(measures)
     return raw.select(
         *KEY,
-        ranking_struct(raw, upsert_order(measures), side),
+        ranking_struct(raw, order, side),
         F.lit(None).alias(other),
     )
 
 
-def current_pairs(psi_raw: DataFrame, pm25_raw: DataFrame, drop_national_psi: bool = True) -> DataFrame:
+def current_pairs(
+    psi_raw: DataFrame, pm25_raw: DataFrame, drop_national_psi: bool = True, mode: str = "upsert"
+) -> DataFrame:
     """Per ``(ts, region)``: the current PSI row and the current PM2.5 row, each as a struct or null.
 
-    One shuffle for both merges.  With ``drop_national_psi`` the PSI
+    One shuffle for both merges; ``mode`` is that of ``merge_readings``.  With ``drop_national_psi`` the PSI
     ``national`` rows are filtered at the scan.
     """
     if drop_national_psi:
         psi_raw = psi_raw.where(F.col("region") != F.lit(NATIONAL))
-    psi = _tagged(psi_raw, PSI_MEASURES, "psi_row", "pm25_row")
-    pm25 = _tagged(pm25_raw, PM25_MEASURES, "pm25_row", "psi_row")
+    psi = _tagged(psi_raw, PSI_MEASURES, "psi_row", "pm25_row", mode)
+    pm25 = _tagged(pm25_raw, PM25_MEASURES, "pm25_row", "psi_row", mode)
     psi = psi.withColumn("pm25_row", F.col("pm25_row").cast(pm25.schema["pm25_row"].dataType))
     pm25 = pm25.withColumn("psi_row", F.col("psi_row").cast(psi.schema["psi_row"].dataType))
-    return (
-        psi.unionByName(pm25)
-        .groupBy(*KEY)
-        .agg(F.max("psi_row").alias("psi_row"), F.max("pm25_row").alias("pm25_row"))
-    )
+    kept = F.max if mode == "upsert" else F.min
+    return psi.unionByName(pm25).groupBy(*KEY).agg(kept("psi_row").alias("psi_row"), kept("pm25_row").alias("pm25_row"))
 
 
-def unified_readings(psi_raw: DataFrame, pm25_raw: DataFrame) -> DataFrame:
+def unified_readings(psi_raw: DataFrame, pm25_raw: DataFrame, mode: str = "upsert") -> DataFrame:
     """Unified readings straight from the two raw tables (merge, clean and join in one shuffle)."""
-    pairs = current_pairs(psi_raw, pm25_raw).where(
+    pairs = current_pairs(psi_raw, pm25_raw, mode=mode).where(
         F.col("psi_row").isNotNull()
         & F.col("pm25_row").isNotNull()
         & (F.col("psi_row.reading_date") == F.col("pm25_row.reading_date"))

@@ -7,6 +7,7 @@ import pytest
 from airshed.plans import model as M
 from airshed.plans import reports as R
 from airshed.plans import sources as SRC
+from airshed.plans import trends as T
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -60,6 +61,10 @@ CASES = {
     "day_of_week_profile": (R.day_of_week_profile, R.DAY_OF_WEEK_PROFILE_SQL),
     "monthly_aqi_by_region": (R.monthly_aqi_by_region, R.MONTHLY_AQI_BY_REGION_SQL),
     "aqi_band_hours": (R.aqi_band_hours, R.AQI_BAND_HOURS_SQL),
+    "pollution_episodes": (T.pollution_episodes, T.POLLUTION_EPISODES_SQL),
+    "pollutant_trends": (T.pollutant_trends, T.POLLUTANT_TRENDS_SQL),
+    "sensor_outages": (T.sensor_outages, T.SENSOR_OUTAGES_SQL),
+    "late_correction_impact": (T.late_correction_impact, T.LATE_CORRECTION_IMPACT_SQL),
 }
 
 ORDERED = {"available_dates", "available_regions", "hourly_aqi_series", "hourly_subindex_series"}
