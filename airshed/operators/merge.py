@@ -14,15 +14,20 @@ moves; no window has to hold a whole key in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.schemas import PSI_MEASURES
 from airshed.storage import checkpoint_root
 
 KEY = ("ts", "region")
+#: Time ranges that a scan for other versions of some readings is limited to, at most.
+RANGES = 32
 
 
 def upsert_order(measures: Sequence[str] = PSI_MEASURES) -> list[str]:
@@ -66,6 +71,34 @@ def merge_readings(raw: DataFrame, measures: Sequence[str] = PSI_MEASURES, mode:
     return merged.select(*[F.col(c) if c in KEY else F.col(f"_kept.{c}").alias(c) for c in raw.columns])
 
 
+def near_keys(keys: DataFrame) -> Column | None:
+    """Condition on ``ts`` that holds for every key, for Spark to push into a scan; None without keys.
+
+    Keys are summed up per day.  Days apart from each other get their own range, so
+    an old and a new reading do not cause a scan of everything between them.
+    """
+    days = keys.groupBy(F.to_date("ts").alias("day")).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).orderBy("day").collect()
+    if not days:
+        return None
+    apart = [i for i in range(1, len(days)) if days[i].lo - days[i - 1].hi > dt.timedelta(days=1)]
+    widest = sorted(apart, key=lambda i: days[i - 1].hi - days[i].lo)[: RANGES - 1]
+    starts = [0, *sorted(widest)]
+    return reduce(or_, [F.col("ts").between(_ntz(days[a].lo), _ntz(days[b - 1].hi)) for a, b in zip(starts, [*starts[1:], len(days)], strict=True)])
+
+
+def _ntz(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no time zone is applied."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def rows_for_dates(raw: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
+    """All raw rows of every reading that has a row on one of ``dates``, its rows on other dates included."""
+    on_dates = raw.where(F.col("reading_date").isin(*dates))
+    keys = on_dates.select(*KEY).distinct()
+    near = near_keys(keys)
+    return on_dates if near is None else raw.where(near).join(keys, list(KEY), "left_semi")
+
+
 def merge_into(
     target: DataFrame, updates: DataFrame, measures: Sequence[str] = PSI_MEASURES, mode: str = "upsert"
 ) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airshed.operators.clean import unified_readings
+from airshed.operators.clean import NATIONAL, unified_readings
+from airshed.operators.merge import rows_for_dates
 from airshed.operators.model import wide_table
 from airshed.operators.rollups import daily_by_region, hourly_by_region
 from airshed.sources.tables import read_table
@@ -23,6 +27,42 @@ def unified(spark: SparkSession, data_dir: str) -> DataFrame:
     return unified_readings(raw_psi(spark, data_dir), raw_pm25(spark, data_dir))
 
 
+def _unified_on(psi: DataFrame, pm25: DataFrame, date: dt.date | str) -> DataFrame:
+    day = dt.date.fromisoformat(str(date))
+    return unified_readings(rows_for_dates(psi, [day]), rows_for_dates(pm25, [day])).where(F.col("reading_date") == day)
+
+
+def unified_day(
+    spark: SparkSession, data_dir: str, date: dt.date | str | None = None, region: str | None = None
+) -> tuple[DataFrame, dt.date | str | None]:
+    """Unified readings of one date, and that date; only readings with a row on that date are merged.
+
+    Without a date it is the latest that has unified readings: dates that both
+    tables hold are tried from the newest on, and the first nearly always has some.
+    """
+    psi, pm25 = raw_psi(spark, data_dir).where(F.col("region") != NATIONAL), raw_pm25(spark, data_dir)
+    if date is None:
+        shared = psi.select("reading_date").distinct().intersect(pm25.select("reading_date").distinct())
+        newest = (r.reading_date for r in shared.orderBy(F.desc("reading_date")).collect())
+        date = next((d for d in newest if not _unified_on(psi, pm25, d).isEmpty()), None)
+    if date is None:
+        return unified_readings(psi, pm25), None
+    if region is not None:
+        psi, pm25 = (t.where(F.col("region") == region) for t in (psi, pm25))
+    return _unified_on(psi, pm25, date), date
+
+
+def first_region(spark: SparkSession, data_dir: str) -> str | None:
+    """First region in ascending order that has a unified reading on any date."""
+    psi, pm25 = raw_psi(spark, data_dir).where(F.col("region") != NATIONAL), raw_pm25(spark, data_dir)
+    region = psi.agg(F.min("region")).first()[0]
+    while region is not None:
+        if not unified_readings(*(t.where(F.col("region") == region) for t in (psi, pm25))).isEmpty():
+            return region
+        region = psi.where(F.col("region") > region).agg(F.min("region")).first()[0]
+    return None
+
+
 def wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_table(unified(spark, data_dir))
 

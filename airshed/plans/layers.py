@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.clean import unified_readings
+from airshed.operators.merge import near_keys, rows_for_dates
 from airshed.operators.model import date_dim, fact_table, location_dim, wide_table
 from airshed.operators.rollups import daily_by_region, hourly_by_region
 from airshed.plans.common import raw_pm25, raw_psi
@@ -52,18 +53,16 @@ def affected_dates(psi_raw: DataFrame, pm25_raw: DataFrame, new_psi: DataFrame,
     Those are the dates of every raw row (either feed, old or new) that
     shares a ``(ts, region)`` key with a new row, since the merge can move a
     key's current row between dates.  Old rows are found with a semi join
-    restricted to the new rows' time span, which parquet pushes down to skip
-    files of other dates.  Only the list of dates reaches the driver.
+    restricted to the new rows' days, which parquet pushes down to skip files
+    of other dates.  Only the list of dates reaches the driver.
     """
     new_keys = new_psi.select("ts", "region").unionByName(new_pm25.select("ts", "region")).distinct()
-    span = new_keys.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    if span["lo"] is None:
+    near = near_keys(new_keys)
+    if near is None:
         return []
-    lo, hi = _ntz(span["lo"]), _ntz(span["hi"])
 
     def dates_of(raw: DataFrame) -> DataFrame:
-        near = raw.where((F.col("ts") >= lo) & (F.col("ts") <= hi))
-        return near.select("ts", "region", "reading_date").join(new_keys, ["ts", "region"], "left_semi").select(
+        return raw.where(near).select("ts", "region", "reading_date").join(new_keys, ["ts", "region"], "left_semi").select(
             "reading_date"
         )
 
@@ -77,26 +76,6 @@ def affected_dates(psi_raw: DataFrame, pm25_raw: DataFrame, new_psi: DataFrame,
     return sorted(r[0] for r in all_dates.collect() if r[0] is not None)
 
 
-def _ntz(value: dt.datetime):
-    """A TIMESTAMP_NTZ literal built from text, so no time zone is applied."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def _rows_for_dates(raw: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """All raw rows of every key that has a row on one of ``dates``.
-
-    Keys are taken from the pruned partitions of those dates; their rows on
-    other dates are found within the same time span, pushed down to parquet.
-    """
-    on_dates = raw.where(F.col("reading_date").isin(*dates))
-    keys = on_dates.select("ts", "region").distinct()
-    span = keys.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    if span["lo"] is None:
-        return on_dates.limit(0)
-    near = raw.where((F.col("ts") >= _ntz(span["lo"])) & (F.col("ts") <= _ntz(span["hi"])))
-    return near.join(keys, ["ts", "region"], "left_semi")
-
-
 ALL_LAYERS = ("unified", "wide", "fact", "hourly", "daily", "date_dim", "location_dim")
 
 
@@ -121,7 +100,7 @@ def refresh_layers(
     if not dates:
         return dates
     spark = psi_raw.sparkSession
-    unified = unified_readings(_rows_for_dates(psi_raw, dates), _rows_for_dates(pm25_raw, dates)).where(
+    unified = unified_readings(rows_for_dates(psi_raw, dates), rows_for_dates(pm25_raw, dates)).where(
         F.col("reading_date").isin(*dates)
     )
     layers = set(layers)

@@ -98,7 +98,34 @@ def load_history(
     rejects.write.mode("append").parquet(quarantine_path)
 
 
-def document_batch(landed: DataFrame, feed: str, load_ts=None) -> tuple[DataFrame, DataFrame]:
+def load_history_folder(
+    spark: SparkSession, folder: str, root: str, load_ts: dt.datetime | str, sites: DataFrame
+) -> DataFrame:
+    """First filling of both raw tables under ``root`` from CSV files; returns a report per file.
+
+    ``folder`` holds the files of each feed in ``psi`` and ``pm2.5``.  Accepted lines
+    are appended to the raw tables, all others go to ``<root>/rejects`` with file,
+    line number and reason.  The report counts what was stored.
+    """
+    reports = []
+    for feed, table in (("psi", "psi_readings"), ("pm2.5", "pm25_readings")):
+        rejects = f"{root}/rejects/{table}"
+        load_history(H.read_history(spark, f"{folder}/{feed}", feed), feed, load_ts, f"{root}/{table}", rejects, sites)
+        stored = read_raw(spark, f"{root}/{table}", feed).groupBy("source_file", "ts", "region").agg(F.count("*").alias("n"))
+        loaded = stored.groupBy("source_file").agg(
+            F.sum("n").alias("loaded"), F.count("*").alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        )
+        rejected = spark.read.parquet(rejects).groupBy("source_file").agg(F.count("*").alias("rejected"))
+        reports.append(loaded.join(rejected, "source_file", "full").select(F.lit(feed).alias("feed"), "*"))
+    report = reports[0].unionByName(reports[1]).fillna(0, ["loaded", "rejected", "readings"])
+    return report.select(
+        "feed", "source_file", (F.col("loaded") + F.col("rejected")).alias("lines"), "loaded", "rejected", "readings", "first_ts", "last_ts"
+    )
+
+
+def document_batch(
+    landed: DataFrame, feed: str, load_ts=None, fields: L.PayloadFields = L.PayloadFields()
+) -> tuple[DataFrame, DataFrame]:
     """Rows of landed documents for one feed stamped with a load time; returns (rows, rejects).
 
     ``load_ts`` is an instant for the whole batch, or None when ``landed``
@@ -106,7 +133,7 @@ def document_batch(landed: DataFrame, feed: str, load_ts=None) -> tuple[DataFram
     PSI rows outside ``national`` without both coordinates are rejected as
     ``missing_coordinates``.
     """
-    parsed = L.read_feed_json(landed, feed)
+    parsed = L.read_feed_json(landed, feed, fields=fields)
     if load_ts is None:
         stamps = landed.select(F.col("path").alias("source_file"), "load_ts")
         rows = parsed.join(stamps, "source_file")

@@ -23,10 +23,12 @@ from airshed.plans.common import (
     HOURLY_WITH,
     WIDE_WITH,
     daily,
+    first_region,
     gate_sql,
     hourly,
     raw_pm25,
     raw_psi,
+    unified_day,
     wide,
 )
 from airshed.plans.common import unified as _unified
@@ -40,6 +42,17 @@ def dashboard_render(spark: SparkSession, data_dir: str, date=None, region: str
     return dashboard_frame(h, _daily(h), wide_table(u), date, region)
 
 
+def _daily_on(spark: SparkSession, data_dir: str, date) -> tuple[DataFrame, object]:
+    readings, day = unified_day(spark, data_dir, date)
+    return _daily(_hourly(readings)), day
+
+
+def _series_on(spark: SparkSession, data_dir: str, date, region: str | None) -> tuple[DataFrame, object, str | None]:
+    region = region or first_region(spark, data_dir)
+    readings, day = unified_day(spark, data_dir, date, region)
+    return _hourly(readings), day, region
+
+
 def daily_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day AQI forecast per region with held-out errors of the model and of persistence."""
     h = hourly(spark, data_dir)
@@ -67,11 +80,13 @@ def available_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_readings(spark: SparkSession, data_dir: str, date=None, region: str | None = None) -> DataFrame:
-    return R.slice_readings(wide(spark, data_dir), date, region)
+    readings, day = unified_day(spark, data_dir, date, region)
+    return R.slice_readings(wide_table(readings), day, region)
 
 
 def peak_by_location(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
-    return R.peak_by_location(wide(spark, data_dir), date)
+    readings, day = unified_day(spark, data_dir, date)
+    return R.peak_by_location(wide_table(readings), day)
 
 
 def peak_by_location_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +94,15 @@ def peak_by_location_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_polluted(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
-    return R.most_polluted(daily(spark, data_dir), date)
+    return R.most_polluted(*_daily_on(spark, data_dir, date))
 
 
 def least_polluted(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
-    return R.least_polluted(daily(spark, data_dir), date)
+    return R.least_polluted(*_daily_on(spark, data_dir, date))
 
 
 def least_polluted_valid_only(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
-    return R.least_polluted(daily(spark, data_dir), date, valid_only=True)
+    return R.least_polluted(*_daily_on(spark, data_dir, date), valid_only=True)
 
 
 def most_polluted_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,23 +118,23 @@ def most_polluted_top_k(spark: SparkSession, data_dir: str, k: int = 1) -> DataF
 
 
 def hourly_aqi_series(spark: SparkSession, data_dir: str, date=None, region: str | None = None) -> DataFrame:
-    return R.hourly_aqi_series(hourly(spark, data_dir), date, region)
+    return R.hourly_aqi_series(*_series_on(spark, data_dir, date, region))
 
 
 def hourly_subindex_series(spark: SparkSession, data_dir: str, date=None, region: str | None = None) -> DataFrame:
-    return R.hourly_subindex_series(hourly(spark, data_dir), date, region)
+    return R.hourly_subindex_series(*_series_on(spark, data_dir, date, region))
 
 
 def hourly_subindex_long(spark: SparkSession, data_dir: str, date=None, region: str | None = None) -> DataFrame:
-    return R.hourly_subindex_long(hourly(spark, data_dir), date, region)
+    return R.hourly_subindex_long(*_series_on(spark, data_dir, date, region))
 
 
 def most_polluted_breakdown(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
-    return R.most_polluted_breakdown(daily(spark, data_dir), date)
+    return R.most_polluted_breakdown(*_daily_on(spark, data_dir, date))
 
 
 def least_polluted_breakdown(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
-    return R.least_polluted_breakdown(daily(spark, data_dir), date)
+    return R.least_polluted_breakdown(*_daily_on(spark, data_dir, date))
 
 
 def pollutant_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,7 @@ SOURCE_TABLES = {
     "psi_staged": PSI_STAGED,
     "pm25_staged": PM25_STAGED,
     "landed_files": LANDED_FILES,
+    "backfill_files": LANDED_FILES,
     "fetch_log": FETCH_LOG,
     "sites": SITES,
 }

@@ -8,10 +8,10 @@
   the other rows continue.  A task may be retried, so callers store the
   fetched rows once (``daily_feed_download`` writes them as a fetch log)
   before landing them.
-* ``land_payloads``: each good payload becomes one JSON file in its feed and
-  day folder (``<root>/feed=<FEED>/day=<yyyy_MM_dd>/part-*.txt``), written by
-  Spark's text writer with one task per feed-day.
-* ``audit_landing_folder``: expected feed-days against what the folder holds.
+* ``land_payloads``: each good payload becomes one JSON file, named after its
+  feed and day, in the folder of its feed and day.
+* ``audit_landing_folder``: expected feed-days against what the folder holds,
+  from the names and sizes of the requested days' files.
 """
 
 from __future__ import annotations
@@ -21,14 +21,18 @@ import json
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.paths import landing_path
 from airshed.operators.downloads import audit_landing, request_manifest
-from airshed.sources.landed import read_landing_folder
+from airshed.schemas import LANDED_FILES, names
+from airshed.sources.landed import read_landing_folder, relative_paths
 
 FETCHED_SCHEMA = (
     "feed string, request_date date, http_status int, payload string, error string, "
@@ -118,42 +122,70 @@ def fetch_feeds(manifest: DataFrame, fetcher: Fetcher | None = None, parallelism
     )
 
 
-def land_payloads(fetched: DataFrame, landing_dir: str) -> None:
-    """Write each good payload as one file under ``feed=<FEED>/day=<yyyy_MM_dd>`` of ``landing_dir``.
+def write_files(files: DataFrame, root: str) -> None:
+    """Write every row's ``content`` to ``<root>/<path>``, byte for byte, from the executors.
 
-    Repartitioning by feed and day gives one task, and so one file, per
-    feed-day; files of other days are left in place.
+    A file appears under its name only when it is complete, so a task that is
+    run again replaces its files and a reader never sees half of one.
     """
-    good = fetched.where(F.col("ok")).select(
-        F.upper("feed").alias("feed"),
-        F.date_format("request_date", "yyyy_MM_dd").alias("day"),
-        F.col("payload").alias("value"),
-    )
-    (
-        good.repartition("feed", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "day")
-        .text(landing_dir)
-    )
 
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, base = FileSystem.from_uri(root)
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                folder, _, name = f"{base}/{path}".rpartition("/")
+                store.create_dir(folder, recursive=True)
+                part = f"{folder}/.{name}.{uuid.uuid4().hex}"
+                with store.open_output_stream(part) as out:
+                    out.write(content.encode("utf-8"))
+                store.move(part, f"{folder}/{name}")
+            yield batch[["path"]]
 
-def landed_folder_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Files of a landing folder as landed-file rows with ``feed`` and ``day`` from their folders.
+    files.select("path", "content").mapInPandas(write, "path string").write.format("noop").mode("overwrite").save()
+
+
+def land_payloads(fetched: DataFrame, landing_dir: str) -> None:
+    """Write each good payload as one JSON file in its feed and day folder of ``landing_dir``.
 
-    Both folder layouts are understood: ``PSI/2025_01_03/...`` and
-    ``feed=PSI/day=2025_01_03/...``.
+    Files are named by ``landing_path``, followed by the start of the payload's
+    digest: other answers for a day get files of their own, the same answer does
+    not.  A ``path`` column, if there is one, names the files instead.
     """
-    files = read_landing_folder(spark, landing_dir)
+    good = fetched.where("ok")
+    path = F.col("path") if "path" in fetched.columns else landing_path("feed", "request_date", F.substring(F.md5("payload"), 1, 8))
+    write_files(good.select(path.alias("path"), F.col("payload").alias("content")), landing_dir)
+
+
+def _with_feed_and_day(files: DataFrame) -> DataFrame:
+    """Add ``feed`` and ``day`` from the folders of ``path`` (``PSI/2025_01_03`` or ``feed=PSI/day=2025_01_03``)."""
     parts = F.split("path", "/")
-    folder = F.regexp_replace(parts[0], "^feed=", "")
     day = F.to_date(F.regexp_replace(parts[1], "^day=", ""), "yyyy_MM_dd")
-    return files.select("path", F.lower(folder).alias("feed"), day.alias("day"), "content", "length", "modification_time")
+    return files.withColumns({"feed": F.lower(F.regexp_replace(parts[0], "^feed=", "")), "day": day})
+
+
+def _day_folders(spark: SparkSession, landing_dir: str, manifest: DataFrame | None) -> list[str]:
+    """Day folders of ``landing_dir``, of the requested days if a manifest is given."""
+    days = "*" if manifest is None else "{" + ",".join(f"*{r[0]:%Y_%m_%d}" for r in manifest.select("request_date").distinct().collect()) + "}"
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{landing_dir.rstrip('/')}/*/{days}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().toString() for status in found or []]
+
+
+def landed_folder_files(spark: SparkSession, landing_dir: str, manifest: DataFrame | None = None) -> DataFrame:
+    """Files of a landing folder, or of a manifest's days in it, as landed-file rows."""
+    folders = _day_folders(spark, landing_dir, manifest)
+    if not folders:
+        return spark.createDataFrame([], LANDED_FILES)
+    return _with_feed_and_day(read_landing_folder(spark, landing_dir, folders=folders)).select(*names(LANDED_FILES))
 
 
 def audit_landing_folder(manifest: DataFrame, spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per requested feed-day: files and bytes found in the landing folder, ``landed`` or ``missing``."""
-    return audit_landing(manifest, landed_folder_files(spark, landing_dir))
+    folders = _day_folders(spark, landing_dir, manifest)
+    if not folders:
+        return audit_landing(manifest, spark.createDataFrame([], LANDED_FILES))
+    sizes = spark.read.format("binaryFile").load(folders).select(F.col("path").alias("_full"), "length")
+    return audit_landing(manifest, _with_feed_and_day(relative_paths(sizes, landing_dir)))
 
 
 def daily_feed_download(
@@ -172,8 +204,9 @@ def daily_feed_download(
     """
     if manifest is None:
         manifest = previous_day_manifest(spark, as_of or dt.datetime.now(dt.timezone.utc))
-    fetch_feeds(manifest, fetcher).write.mode("append").parquet(log_dir)
-    logged = spark.read.schema(FETCHED_SCHEMA).parquet(log_dir)
+    fetch_feeds(manifest, fetcher).write.mode("append").partitionBy("request_date").parquet(log_dir)
+    days = [r[0] for r in manifest.select("request_date").distinct().collect()]
+    logged = spark.read.schema(FETCHED_SCHEMA).parquet(log_dir).where(F.col("request_date").isin(days))
     this_run = logged.join(manifest.select("feed", "request_date").distinct(), ["feed", "request_date"], "left_semi")
     latest = this_run.groupBy("feed", "request_date").agg(F.max(F.struct("attempted_at", "ok", "payload")).alias("x"))
     land_payloads(

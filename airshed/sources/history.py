@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.parsing import is_blank, numeral, reading_time, trimmed
@@ -190,28 +190,27 @@ HISTORY_FIELDS = {
 def read_history(spark, path: str, feed: str) -> DataFrame:
     """History CSV files under ``path`` as staged lines, every field kept as text.
 
-    Each file is read whole, split into lines and numbered (the header is
-    line 1 and is skipped), and each line is parsed with ``from_csv``, so
-    quoted fields and commas inside them are handled and nothing is typed or
-    trimmed yet.  ``source_file`` is the file's path relative to ``path``.  A
-    history file covers one site and month, which bounds what one task
-    reads.
+    The header is line 1 and is skipped, as are blank lines.  Each line is parsed
+    with ``from_csv``, so quoted fields and commas inside them are handled and
+    nothing is typed or trimmed yet.  ``source_file`` is the file's path relative
+    to ``path``.  Large files are read in blocks by several tasks: a line's number
+    is its place in its block plus the lines of the blocks before it.
     """
     from airshed.sources.landed import relative_paths
 
     fields = HISTORY_FIELDS[feed]
     root = path.rstrip("/")
-    files = (
-        spark.read.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .load(root)
-        .select(F.col("_metadata.file_path").alias("_full"), F.col("value"))
-    )
-    files = relative_paths(files, root).withColumnRenamed("path", "source_file")
-    lines = files.select("source_file", F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line")).where(
-        (F.col("pos") > 0) & (F.col("line") != "")
+    read = spark.read.option("recursiveFileLookup", True).text(root).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_full"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
     )
+    earlier = Window.partitionBy("_full").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = read.groupBy("_full", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    blocks = blocks.select("_full", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    numbered = read.join(blocks, ["_full", "block"]).withColumn("pos", F.col("id") + F.col("shift"))
+    lines = relative_paths(numbered, root).withColumnRenamed("path", "source_file").where("pos > 0 and line <> ''")
     schema = ", ".join(f"`{c}` string" for c in fields)
     parsed = lines.select(
         "source_file",

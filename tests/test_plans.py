@@ -69,3 +69,10 @@ def test_no_cross_joins_or_python(spark, data_root, job):
     plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
     for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert marker not in plan, marker
+
+
+def test_single_date_report_reads_only_readings_of_that_date(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    plan = _plan(reports.most_polluted(spark, folder, "2025-02-03"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("2025-02-03" in line for line in scans)
