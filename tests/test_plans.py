@@ -73,6 +73,7 @@ def test_no_cross_joins_or_python(spark, data_root, job):
 
 def test_single_date_report_reads_only_readings_of_that_date(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    plan = _plan(reports.most_polluted(spark, folder, "2025-02-03"))
-    scans = [line for line in plan.splitlines() if "FileScan" in line]
-    assert scans and all("2025-02-03" in line for line in scans)
+    report = reports.most_polluted(spark, folder, "2025-02-03")
+    lines = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    above_scans = [above for above, line in zip(lines, lines[1:]) if "Relation [" in line]
+    assert above_scans and all("Filter" in line and "2025-02-03" in line for line in above_scans)
