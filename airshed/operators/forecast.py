@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import iso_weekday
+from airshed.storage import stored
 
 FEATURES = (
     "aqi",
@@ -83,7 +84,7 @@ def daily_aqi_forecast(daily: DataFrame, hourly: DataFrame, holdout_fraction: fl
     model_rmse and persistence_rmse (both over the held-out days of all
     regions), train_rows, holdout_rows.
     """
-    feats = forecast_features(daily, hourly)
+    feats = stored(forecast_features(daily, hourly), "forecast-features")
     labelled = feats.where(F.col("label").isNotNull())
     cut = labelled.agg(
         F.percentile_approx(F.unix_date("measurement_date"), 1.0 - holdout_fraction).alias("cut")

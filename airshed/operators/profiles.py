@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import iso_weekday
-from airshed.operators.rollups import passes_gate
+from airshed.operators.rollups import AVG_COLUMNS, passes_gate
 
 
 def prominent_pollutant_hours(hourly: DataFrame) -> DataFrame:
@@ -28,20 +28,20 @@ def prominent_pollutant_hours(hourly: DataFrame) -> DataFrame:
     )
 
 
-def gate_failure_rate(hourly: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per date and region: hours, hours failing the gate, their share, and whether the day passes."""
+def gate_failure_rate(hourly: DataFrame) -> DataFrame:
+    """Per date and region: hours, hours failing the gate, their share, and whether the day's own averages pass."""
     per = hourly.groupBy("measurement_date", "region").agg(
         F.count(F.lit(1)).alias("hours"),
         F.count(F.when(~passes_gate(), 1)).alias("failing_hours"),
+        *[F.avg(c).alias(c) for c in AVG_COLUMNS],
     )
-    day = daily.select("measurement_date", "region", passes_gate().alias("daily_passes"))
-    return per.join(day, ["measurement_date", "region"], "left").select(
+    return per.select(
         "measurement_date",
         "region",
         F.col("hours").cast("bigint").alias("hours"),
         F.col("failing_hours").cast("bigint").alias("failing_hours"),
         (F.col("failing_hours") / F.col("hours")).alias("failure_share"),
-        "daily_passes",
+        passes_gate().alias("daily_passes"),
     )
 
 

@@ -33,6 +33,7 @@ from airshed.plans.common import (
 )
 from airshed.plans.common import unified as _unified
 from airshed.schemas import PM25_MEASURES, PSI_MEASURES
+from airshed.storage import stored
 
 
 def dashboard_render(spark: SparkSession, data_dir: str, date=None, region: str | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ def _series_on(spark: SparkSession, data_dir: str, date, region: str | None) ->
 
 def daily_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day AQI forecast per region with held-out errors of the model and of persistence."""
-    h = hourly(spark, data_dir)
+    h = stored(hourly(spark, data_dir), "hourly-layer")
     return _forecast(_daily(h), h)
 
 
@@ -146,8 +147,7 @@ def prominent_pollutant_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    h = hourly(spark, data_dir)
-    return P.gate_failure_rate(h, _daily(h))
+    return P.gate_failure_rate(hourly(spark, data_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,27 +104,36 @@ def history_coordinate_fill(staged: DataFrame, sites: DataFrame) -> DataFrame:
     joined on the normalized region; adaptive execution broadcasts it when
     it is small and splits skewed regions otherwise.
     """
-    lat = numeral(trimmed("latitude"))
-    lon = numeral(trimmed("longitude"))
-    lines = staged.select(
+    return _with_coordinates(staged, sites).select(
         "source_file",
         "line_number",
-        F.lower(trimmed("region")).alias("region"),
-        lat.alias("file_lat"),
-        lon.alias("file_lon"),
+        F.col("_site").alias("region"),
+        F.col("_lat").alias("latitude"),
+        F.col("_lon").alias("longitude"),
+        "coordinate_source",
     )
+
+
+def _with_coordinates(staged: DataFrame, sites: DataFrame) -> DataFrame:
+    """Staged lines with their normalized region ``_site``, coordinates ``_lat`` and ``_lon``, and where these come from."""
     registry = sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "region", F.col("latitude").alias("site_lat"), F.col("longitude").alias("site_lon")
+        F.col("region").alias("_site"), F.col("latitude").alias("_site_lat"), F.col("longitude").alias("_site_lon")
     )
-    from_file = F.col("file_lat").isNotNull() & F.col("file_lon").isNotNull()
-    from_site = F.col("site_lat").isNotNull()
-    return lines.join(registry, "region", "left").select(
-        "source_file",
-        "line_number",
-        "region",
-        F.when(from_file, F.col("file_lat")).when(from_site, F.col("site_lat")).alias("latitude"),
-        F.when(from_file, F.col("file_lon")).when(from_site, F.col("site_lon")).alias("longitude"),
-        F.when(from_file, F.lit("file")).when(from_site, F.lit("registry")).alias("coordinate_source"),
+    lines = staged.withColumns(
+        {
+            "_site": F.lower(trimmed("region")),
+            "_file_lat": numeral(trimmed("latitude")),
+            "_file_lon": numeral(trimmed("longitude")),
+        }
+    )
+    from_file = F.col("_file_lat").isNotNull() & F.col("_file_lon").isNotNull()
+    from_site = F.col("_site_lat").isNotNull()
+    return lines.join(registry, "_site", "left").withColumns(
+        {
+            "_lat": F.when(from_file, F.col("_file_lat")).when(from_site, F.col("_site_lat")),
+            "_lon": F.when(from_file, F.col("_file_lon")).when(from_site, F.col("_site_lon")),
+            "coordinate_source": F.when(from_file, F.lit("file")).when(from_site, F.lit("registry")),
+        }
     )
 
 
@@ -134,11 +143,7 @@ def standardize_psi_history_filled(staged: DataFrame, sites: DataFrame) -> DataF
     ``missing_coordinates`` is judged after filling; a coordinate that is
     present but not a numeral still rejects the line as ``bad_coordinate``.
     """
-    filled = history_coordinate_fill(staged, sites).select(
-        "source_file", "line_number", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")
-    )
-    with_fill = staged.join(filled, ["source_file", "line_number"], "left")
-    return _standardize(with_fill, PSI_MEASURES, True, ("_lat", "_lon"))
+    return _standardize(_with_coordinates(staged, sites), PSI_MEASURES, True, ("_lat", "_lon"))
 
 
 def file_digests(staged: DataFrame, fields: Sequence[str]) -> DataFrame:

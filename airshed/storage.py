@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,6 +34,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/airshed/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a work folder and read back, for results that several steps use."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def delete_work_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run got from ``new_work_dir`` and no longer needs."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
