@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +18,21 @@ BITS = 1 << 25
 
 def may_contain(table: DataFrame, key: str) -> Callable[[Column], Column]:
     """A predicate on 64-bit hashes that holds for every value of ``table``'s column ``key``, and for few others."""
-    place = table.select((F.pmod(F.col(key), F.lit(BITS)) + 1).alias("place"))  # bitmap buckets count from 1
-    parts = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    bits = np.zeros(BITS >> 15, "V4096")
-    for part, held in parts.collect():
-        bits[part - 1] = np.frombuffer(bytes(held), "V4096")[0]
-    shared = table.sparkSession.sparkContext.broadcast(bits.tobytes())
-
-    @F.arrow_udf("boolean")
-    def held(keys: pa.Array) -> pa.Array:
-        at = keys.to_numpy(zero_copy_only=False).astype(np.int64) % BITS
-        return pa.array((np.frombuffer(shared.value, np.uint8)[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    def place(hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(BITS)) + 1  # bitmap buckets count from 1
+
+    parts = (
+        table.select(place(F.col(key)).alias("place"))
+        .groupBy(F.bitmap_bucket_number("place").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    )
+    bitmap = parts.agg(F.map_from_entries(F.collect_list(F.struct("part", "bits")))).scalar()
+
+    def held(hashed: Column) -> Column:
+        bit = F.bitmap_bit_position(place(hashed))
+        byte = F.substring(F.try_element_at(bitmap, F.bitmap_bucket_number(place(hashed))), F.floor(bit / 8).cast("int") + 1, F.lit(1))
+        value = F.conv(F.hex(byte), 16, 10).cast("int")
+        return F.coalesce(F.getbit(value, (bit % 8).cast("int")) == 1, F.lit(False))
 
     return held

@@ -13,9 +13,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.llm import line_dedup, mixing, near_duplicates, packing, quality_rules, topk_search, toxicity, warc
 from airshed.llm import cotraining, language_id
+from airshed.llm.membership import may_contain
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ta") for b in ("r", "n", "st", "lla", "ven", "do")]
@@ -59,6 +61,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
+def test_membership_never_turns_a_present_key_away(spark):
+    keys = spark.range(0, 4000, 2).selectExpr("xxhash64(id) as key")
+    held = may_contain(keys, "key")
+    passed = {r.id for r in spark.range(4000).selectExpr("id", "xxhash64(id) as h").where(held(F.col("h"))).collect()}
+    assert set(range(0, 4000, 2)) <= passed and len(passed) < 2010
+    assert spark.range(5).where(may_contain(keys.limit(0), "key")(F.col("id"))).count() == 0
+
+
 def test_quality_measures_match_brute_force(spark):
     texts = odd_texts() + ["a b c d e f a b c d e g", "# $ | x\n# $ | x\ny"]
     for r in quality_rules.judge_quality(table(spark, texts)).collect():
