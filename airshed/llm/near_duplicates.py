@@ -42,6 +42,8 @@ DEPTH = 8
 SKETCH = 64
 #: Documents of one side of a verification block.
 BLOCK = 64
+#: N-grams that a block compares at once.
+COLUMNS = 1 << 14
 #: Estimated similarity from which two documents are checked together, this far below the threshold.
 MARGIN = 0.2
 
@@ -170,9 +172,13 @@ def _verify(threshold: float):
             _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
             shared = np.cumsum(count > 1) - 1
             use = count[place] > 1
-            held = np.zeros((len(sets), int(shared[-1]) + 1), np.float32)
-            held[np.repeat(np.arange(len(sets)), sizes)[use], shared[place[use]]] = 1
-            common = (held @ held.T).astype(np.float64)
+            row, column = np.repeat(np.arange(len(sets)), sizes)[use], shared[place[use]]
+            common = np.zeros((len(sets), len(sets)))
+            for first in range(0, int(shared[-1]) + 1, COLUMNS):
+                here = (column >= first) & (column < first + COLUMNS)
+                held = np.zeros((len(sets), COLUMNS), np.float32)
+                held[row[here], column[here] - first] = 1
+                common += held @ held.T
             similar = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-9
             np.fill_diagonal(similar, False)
             if group.column("left")[0] != group.column("right")[0]:
