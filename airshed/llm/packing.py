@@ -32,6 +32,8 @@ from airshed.llm.workspace import Workspace
 
 #: Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Strings of the vocabulary that are one token wherever they stand in a text; the ranks do not list them.
+SPECIAL = {"<|endoftext|>": 50256}
 #: Pieces in one bucket when they are numbered, on average.
 BUCKET = 20_000
 #: How steeply the price of a length rises with the share of its pieces still unplaced.
@@ -53,11 +55,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens=SPECIAL)
         for batch in batches:
             out: list[list] = [[], [], [], [], []]
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), 0], "<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), 0], "<u4")
                 cuts = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
                 for piece, (start, stop) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                     for column, value in zip(out, (doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())), strict=True):

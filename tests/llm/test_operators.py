@@ -96,6 +96,7 @@ def test_packing_keeps_every_token_in_gapless_sequences(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     texts = odd_texts() + [prose(s, 40 * s) for s in range(1, 30)]
+    texts += ["one<|endoftext|>two", "<|endoftext|>", " <|endoftext|><|endoftext|>\n<|endoftext|"]
     rows = packing.pack_documents(table(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken"), size=512).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     for i, text in enumerate(texts):
