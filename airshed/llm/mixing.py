@@ -13,6 +13,7 @@ have equal rates, so the steps run on one row per distinct membership.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -80,6 +81,25 @@ def rate(membership: Column, steps: list[list[float]]) -> Column:
     )
 
 
+def _domain_tokens(cells: DataFrame, domains: int, steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of every domain after the given steps, and those that pairs of domains share in documents still in use."""
+
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((domains + 1, domains))
+        for batch in batches:
+            share = batch.column("membership").flatten().to_numpy().reshape(batch.num_rows, domains) / STEPS
+            tokens, rates = batch.column("tokens").to_numpy().astype(float), np.ones(batch.num_rows)
+            for step in steps:
+                rates = np.maximum(0.0, rates - share @ np.array(step))
+            total[0] += (tokens * rates) @ share
+            total[1:] += (share * (tokens * (rates > 0))[:, None]).T @ share
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    parts = [np.frombuffer(r.sums).reshape(domains + 1, domains) for r in cells.mapInArrow(sums, "sums binary").toLocalIterator()]
+    total = sum(parts, np.zeros((domains + 1, domains)))
+    return total[0], total[1:]
+
+
 def fit_rates(corpus: DataFrame, domains: int, weights: list[float] | None = None, tolerance: float = 1e-3, most_steps: int = 60) -> list[list[float]]:
     """Gradient steps that bring the domains' tokens to their targets.
 
@@ -88,26 +108,35 @@ def fit_rates(corpus: DataFrame, domains: int, weights: list[float] | None = Non
     which lifts small domains.  The total is the least at which no domain has to
     shrink.  Errors count relative to their targets.  A domain without tokens has
     no target.
+
+    The gradient is scaled by the tokens that domains hold and share, so a small
+    domain gets to its target as fast as a large one.  Raises ValueError if a
+    target is still missed by ``tolerance`` after ``most_steps``, as when no
+    document belongs to one domain more than to another.
     """
     cells = corpus.groupBy("membership").agg(F.sum("tokens").alias("tokens"))
-    totals = [F.sum(F.col("tokens") * F.get("membership", F.lit(k)) / STEPS) for k in range(domains)]
-    present = np.array([x or 0.0 for x in cells.agg(*totals).first()]) if domains else np.zeros(0)
+    present, whole = _domain_tokens(cells, domains, []) if domains else (np.zeros(0), np.zeros((0, 0)))
     if not present.sum():
         return []
     wanted = np.sqrt(present) if weights is None else np.where(present > 0, weights, 0.0)
-    held = wanted > 0
-    target = np.where(held, wanted * (present[held] / wanted[held]).max(), 1.0)
-    step = 1 / max(1.0, (present[held] / target[held]).max())
+    held = np.flatnonzero(wanted > 0)
+    target = wanted[held] * (present[held] / wanted[held]).max()
     steps: list[list[float]] = []
-    now = present
-    while len(steps) < most_steps:
-        error = np.where(held, now / target - 1, 0.0)
-        if np.abs(error).max() < tolerance:
-            break
-        steps.append((step * error).tolist())
-        used = F.col("tokens") * rate(F.col("membership"), steps) / STEPS
-        now = np.array(cells.agg(*(F.sum(used * F.get("membership", F.lit(k))) for k in range(domains))).first(), float)
-    return steps
+    now, shared = present, whole
+    while True:
+        error = now[held] - target
+        missed = np.abs(error) / target >= tolerance
+        if not missed.any():
+            return steps
+        if len(steps) == most_steps:
+            raise ValueError(f"no rates found that meet the targets of domains {held[missed].tolist()} (numbered from 0)")
+        # A domain whose documents are all at rate 0 can only come back by the scale of the whole corpus.
+        scale = (shared if (np.diag(shared)[held] > 0).all() else whole)[np.ix_(held, held)]
+        size = np.sqrt(np.diag(scale))
+        step = np.zeros(domains)
+        step[held] = np.linalg.pinv(scale / np.outer(size, size), rcond=1e-9, hermitian=True) @ (error / size) / size
+        steps.append(step.tolist())
+        now, shared = _domain_tokens(cells, domains, steps)
 
 
 def _tokens(text: Column) -> Column:

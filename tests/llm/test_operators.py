@@ -173,6 +173,24 @@ def test_rates_meet_targets(spark, data_root):
     assert share["en"] == pytest.approx(0.4, abs=0.01) and share["es"] == pytest.approx(0.2, abs=0.01)
 
 
+def test_rates_lift_small_domains_to_their_targets(spark):
+    cells = [(10_000_000, [32, 0, 0]), (10_000, [0, 32, 0]), (1_000, [0, 0, 32]), (3_000_000, [31, 1, 0]), (500, [4, 8, 20])]
+    corpus = spark.createDataFrame(cells, "tokens long, membership array<int>")
+    tokens, shares = np.array([c[0] for c in cells]), np.array([c[1] for c in cells]) / 32
+    for weights in (None, [0.2, 0.3, 0.5]):
+        steps = mixing.fit_rates(corpus, 3, weights)
+        rates = {tuple(r.membership): r.rate for r in corpus.select("membership", mixing.rate(F.col("membership"), steps).alias("rate")).collect()}
+        totals = (tokens * [rates[tuple(m)] for _, m in cells]) @ shares
+        wanted = np.array(weights or np.sqrt(tokens @ shares))
+        assert totals / totals.sum() == pytest.approx(wanted / wanted.sum(), rel=3e-3)
+
+
+def test_targets_out_of_reach_are_an_error(spark):
+    corpus = spark.createDataFrame([(100, [16, 16])], "tokens long, membership array<int>")
+    with pytest.raises(ValueError, match="targets"):
+        mixing.fit_rates(corpus, 2, [0.9, 0.1])
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = table(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
