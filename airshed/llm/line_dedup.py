@@ -19,6 +19,12 @@ from airshed.llm.membership import may_contain
 from airshed.llm.workspace import Workspace
 
 LINES = 3
+#: All white space, so that line ends of other systems, tabs and wide spaces count as such.
+WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
+
+def _stripped(text: Column) -> Column:
+    return F.trim(text, F.lit(WHITE))
 
 
 def _windows(text: Column) -> Column:
@@ -31,7 +37,7 @@ def _windows(text: Column) -> Column:
             F.transform(starts, lambda i: F.struct(F.xxhash64(*(F.get(lines, i + k)["h"] for k in range(LINES))).alias("window"), *(F.get(lines, i + k)["at"].alias(f"line{k}") for k in range(LINES)))),
         )
 
-    numbered = F.transform(F.split(text, "\n", -1), lambda x, i: F.struct(F.xxhash64(F.trim(x)).alias("h"), i.alias("at"), x.rlike(r"\S").alias("filled")))
+    numbered = F.transform(F.split(text, "\n", -1), lambda x, i: F.struct(F.xxhash64(_stripped(x)).alias("h"), i.alias("at"), (_stripped(x) != "").alias("filled")))
     return F.element_at(F.transform(F.array(F.filter(numbered, lambda x: x["filled"])), of), 1)
 
 
@@ -68,7 +74,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     whole = rows.where(~listed).withColumn("_cut", F.lit(None).cast("array<int>"))
     return (
         joined.unionByName(whole)
-        .withColumns({"text": text, "lines_removed": F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")), "emptied": F.col("_cut").isNotNull() & ~text.rlike(r"\S")})
+        .withColumns({"text": text, "lines_removed": F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")), "emptied": F.col("_cut").isNotNull() & (_stripped(text) == "")})
         .drop("_row_key", "_cut")
     )
 

@@ -91,6 +91,13 @@ def test_repeated_passages_stay_once(spark):
     assert got[2].emptied and got[2].lines_removed == 4 and got[2].lang == "xx"
 
 
+def test_white_space_around_lines_does_not_hide_a_repeated_passage(spark):
+    lines = [prose(s, 20) for s in (70, 71, 72, 73)]
+    copies = ["\r\n".join(lines), "\n".join("\t" + x for x in lines), "\n\u00a0\n".join(x + "\u3000" for x in lines)]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(table(spark, ["\n".join(lines), *copies])).collect()}
+    assert [(got[i].lines_removed, got[i].emptied) for i in range(4)] == [(0, False)] + [(4, True)] * 3
+
+
 def test_packing_keeps_every_token_in_gapless_sequences(spark):
     from tokenizers import Tokenizer
 
