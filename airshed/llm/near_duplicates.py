@@ -208,8 +208,16 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8, rec
     without a word have no n-grams: each is a class of its own without links.  A
     null ``doc_id`` is kept; it names a class only if the class has no other id.
     """
-    spark = docs.sparkSession
-    work = Workspace(spark, "near-duplicates")
+    work = Workspace(docs.sparkSession, "near-duplicates")
+    return work.result(_classified(docs, work, ngram, threshold, recall).select("doc_id", "class_id", "n_links"))
+
+
+def _classified(docs: DataFrame, work: Workspace, ngram: int, threshold: float, recall: float) -> DataFrame:
+    """``near_duplicates`` with the ``copy_key`` of every row and that of its class's first row (``kept_key``).
+
+    A ``copy_key`` is the hash of ``doc_id`` and ``text``.  The first row has the
+    smallest ``doc_id``, then the smallest ``copy_key``.
+    """
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("copy_key")).withColumn("doc_id", F.col("doc_id").cast("long"))
     sketched = work.store(
         rows.mapInArrow(_sketch(ngram), "doc_id long, copy_key long, node long, tree_keys binary, sketch binary")
@@ -217,8 +225,7 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8, rec
     nodes = work.store(
         sketched.where("node is not null").groupBy("node").agg(
             F.count("*").alias("copies"),
-            F.min("doc_id").alias("doc_id"),
-            F.min("copy_key").alias("copy_key"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy_key")).alias("first"),
             F.first("tree_keys").alias("tree_keys"),
             F.first("sketch").alias("sketch"),
         )
@@ -234,7 +241,7 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8, rec
     families = work.store(families.union(families.select(F.col("family").alias("node"), "family")).distinct())
     sizes = work.store(families.groupBy("family").agg(F.count("*").alias("size")))
     members = work.store(
-        families.join(sizes, "family").join(nodes.select("node", "copies", "copy_key"), "node")
+        families.join(sizes, "family").join(nodes.select("node", "copies", "first.copy_key"), "node")
         .select("node", "family", "copies", "copy_key", F.ceil(F.col("size") / BLOCK).alias("parts"))
         .withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
     )
@@ -251,31 +258,37 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8, rec
     counts = work.store(checked.groupBy("node").agg(F.sum("links").alias("links")))
     roots = connected_components(checked.select(F.col("node").alias("a"), F.col("root").alias("b")), work)
     grouped = work.store(
-        nodes.select("node", "doc_id", "copies").join(roots, "node", "left").join(counts, "node", "left")
-        .select("node", "doc_id", F.coalesce("root", "node").alias("root"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        nodes.select("node", "first", "copies").join(roots, "node", "left").join(counts, "node", "left")
+        .select("node", "first", F.coalesce("root", "node").alias("root"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     )
-    classes = work.store(grouped.groupBy("root").agg(F.min("doc_id").alias("class_id")))
-    found = work.store(grouped.join(classes, "root").select("node", "class_id", "n_links"))
-    return work.result(
-        sketched.where("node is not null").join(found, "node").select("doc_id", "class_id", "n_links")
-        .union(sketched.where("node is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long")))
+    classes = work.store(grouped.groupBy("root").agg(F.min("first").alias("kept")))
+    found = work.store(grouped.join(classes, "root").select("node", F.col("kept.doc_id").alias("class_id"), F.col("kept.copy_key").alias("kept_key"), "n_links"))
+    return (
+        sketched.where("node is not null").join(found, "node").select("doc_id", "class_id", "n_links", "copy_key", "kept_key")
+        .union(sketched.where("node is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long"), "copy_key", "copy_key"))
     )
 
 
 def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """``docs`` with one document of each class, that with the smallest ``doc_id``.
 
-    Rows repeated with the same ``doc_id`` count once.  Rows without a ``doc_id``
-    cannot be told apart and all stay.
+    Rows repeated with the same ``doc_id`` and ``text`` count once; different
+    texts under one ``doc_id`` are documents of their own.  Rows without a
+    ``doc_id`` cannot be told apart and all stay.
     """
     work = Workspace(docs.sparkSession, "drop-near-duplicates")
-    classes = near_duplicates(docs, ngram, threshold, recall).where("doc_id is not null")
-    counted = work.store(classes.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("class_id").alias("class_id")).where("n > 1 or class_id <> doc_id"))
-    listed = may_contain(counted.select(F.xxhash64("doc_id").alias("key")), "key")(F.xxhash64("doc_id"))
-    suspects = docs.where(listed)
-    others = docs.where(~listed).unionByName(suspects.join(counted, "doc_id", "left_anti").select(docs.columns))
-    repeated = suspects.join(counted.where("class_id = doc_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return others.unionByName(repeated)
+    steps = Workspace(docs.sparkSession, "near-duplicates")
+    classes = steps.result(_classified(docs, steps, ngram, threshold, recall).where("doc_id is not null").select("copy_key", "kept_key"))
+    counted = work.store(
+        classes.groupBy("copy_key").agg(F.count("*").alias("n"), F.min("kept_key").alias("kept_key"))
+        .where("n > 1 or kept_key <> copy_key").withColumnRenamed("copy_key", "_copy_key")
+    )
+    keyed = docs.withColumn("_copy_key", F.xxhash64("doc_id", "text"))
+    listed = may_contain(counted, "_copy_key")(F.col("_copy_key"))
+    suspects = keyed.where(listed)
+    others = keyed.where(~listed).unionByName(suspects.join(counted, "_copy_key", "left_anti").select(keyed.columns))
+    repeated = suspects.join(counted.where("kept_key = _copy_key"), "_copy_key", "left_semi").dropDuplicates(["_copy_key"]).select(keyed.columns)
+    return others.unionByName(repeated).drop("_copy_key")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
+def test_texts_under_one_id_are_kept_or_dropped_on_their_own(spark):
+    rows = [(1, prose(1)), (5, prose(1)), (5, prose(2)), (5, prose(3)), (5, prose(3)), (6, prose(3)), (7, None), (7, prose(4)), (None, prose(2)), (None, prose(5))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter(tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect())
+    assert got == Counter([(1, prose(1)), (5, prose(2)), (5, prose(3)), (7, None), (7, prose(4)), (None, prose(2)), (None, prose(5))])
+
+
 def test_membership_never_turns_a_present_key_away(spark):
     keys = spark.range(0, 4000, 2).selectExpr("xxhash64(id) as key")
     held = may_contain(keys, "key")
