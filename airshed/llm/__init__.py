@@ -13,6 +13,9 @@ stored table:
 * ``line_dedup``       removal of passages repeated across documents
 * ``toxicity``         classifier trained from toxic examples and unlabelled text
 * ``cotraining``       quality classifier trained on two views of a document
+* ``page_text``        main text of web pages, by what the pages of a site share
+* ``conversation_repair``  cheapest edits that make the turns of a conversation sound
+* ``manifest``         Merkle tree over a document table, with a proof per document
 
 Nothing else in the library imports this package.
 """
