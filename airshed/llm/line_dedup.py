@@ -4,7 +4,9 @@ A passage is a run of lines.  Every three consecutive lines form a window, so
 windows overlap and a repeated passage of any length is covered by the repeated
 windows inside it.  The first occurrence of a window in the corpus (smallest
 ``doc_id``, then earliest line) stays; the lines of every later occurrence are
-marked, overlapping marks are merged, and marked lines are removed.
+marked, overlapping marks are merged, and marked lines are removed.  Where a later
+occurrence overlaps the first one of its own window, as in a refrain, the shared
+lines stay.
 
 Windows travel as hashes.  Counting them is a partial aggregation, so a passage
 that stands in a third of all documents costs one row per task.
@@ -56,13 +58,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     the two new ones are replaced.
     """
     work = Workspace(docs.sparkSession, "line-dedup")
-    order = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id"), F.col("_row_key"), F.col("line0"))
+    places = [f"line{k}" for k in range(LINES)]
+    order = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id"), F.col("_row_key"), *places)
     rows = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
     windows = work.store(rows.select("doc_id", "_row_key", F.inline(_windows(F.col("text")))))
     repeated = work.store(windows.groupBy("window").agg(F.count("*").alias("n"), F.min(order).alias("first")).where("n > 1").select("window", "first"))
     later = windows.join(repeated, "window").where(order > F.col("first"))
+    kept = F.when(F.col("first._row_key") == F.col("_row_key"), F.array(*(f"first.{k}" for k in places))).otherwise(F.array().cast("array<int>"))
     marked = work.store(
-        later.select("_row_key", F.explode(F.array(*(f"line{k}" for k in range(LINES)))).alias("line"))
+        later.select("_row_key", F.explode(F.array_except(F.array(*places), kept)).alias("line"))
         .groupBy("_row_key").agg(F.collect_set("line").alias("_cut"))
     )
     lines = F.split("text", "\n", -1)

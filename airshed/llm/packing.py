@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -34,10 +35,14 @@ from airshed.llm.workspace import Workspace
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Strings of the vocabulary that are one token wherever they stand in a text; the ranks do not list them.
 SPECIAL = {"<|endoftext|>": 50256}
+#: Runs of white space too long for the split pattern, which looks back over a whole run.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Pieces in one bucket when they are numbered, on average.
 BUCKET = 20_000
 #: How steeply the price of a length rises with the share of its pieces still unplaced.
 URGENCY = 0.3
+#: Places at which a solution may be cut off, evenly spread.
+CUTS = 12
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,6 +51,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Tokens:
+    """Token ids of whole texts."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.words = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self.space = tiktoken.Encoding("space", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def of(self, text: str) -> list[int]:
+        ids: list[int] = []
+        at = 0
+        for run in LONG_SPACE.finditer(text):
+            # The pattern takes a run as a whole, but leaves its last character to a word that follows.
+            alone = run.end() == len(text) or text.startswith(tuple(SPECIAL), run.end())
+            end = run.end() if alone else run.end() - 1
+            ids += self.words.encode(text[at : run.start()], allowed_special="all")
+            ids += self.space.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self.words.encode(text[at:], allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
     """Tokenise every whole text, end it with id 0, and cut what is longer than ``size``.
 
@@ -55,11 +80,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens=SPECIAL)
+        tokens = Tokens(ranks.value)
         for batch in batches:
             out: list[list] = [[], [], [], [], []]
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), 0], "<u4")
+                ids = np.array([*tokens.of(text.as_py() or ""), 0], "<u4")
                 cuts = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
                 for piece, (start, stop) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                     for column, value in zip(out, (doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())), strict=True):
@@ -111,6 +136,8 @@ def solve_configurations(counts: np.ndarray, size: int, steps: int = 100) -> lis
 
     ``counts[l]`` is the number of pieces of length ``l``.  Steps start large and
     are halved whenever no configuration of frequent lengths fills a sequence.
+    Late steps use up pieces that the rest would need, so the solution is cut off
+    where it and the best-fit placement of the rest come to the fewest sequences.
     """
     plan = [([size], int(counts[size]))] if counts[size] else []
     left = counts.astype(np.int64).copy()
@@ -136,6 +163,15 @@ def solve_configurations(counts: np.ndarray, size: int, steps: int = 100) -> lis
         for k, n in used.items():
             left[lengths[k]] -= n * many
         plan.append(([int(lengths[k]) for k, n in used.items() for _ in range(n)], many))
+    cuts = sorted({len(plan) * k // CUTS for k in range(CUTS + 1)}, reverse=True)
+    return min((_completed(plan[:cut], counts, size) for cut in cuts), key=lambda whole: sum(many for _, many in whole))
+
+
+def _completed(plan: list[tuple[list[int], int]], counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
+    """``plan`` with all pieces that it doesn't hold placed best-fit."""
+    left = counts.astype(np.int64).copy()
+    for lengths, many in plan:
+        np.subtract.at(left, lengths, many)
     return plan + _best_fit(left, size)
 
 

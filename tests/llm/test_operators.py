@@ -105,11 +105,29 @@ def test_white_space_around_lines_does_not_hide_a_repeated_passage(spark):
     assert [(got[i].lines_removed, got[i].emptied) for i in range(4)] == [(0, False)] + [(4, True)] * 3
 
 
+def test_passage_removal_matches_brute_force(spark):
+    rng = random.Random(4)
+    texts = ["\n".join(rng.choice("abc") for _ in range(rng.randint(0, 9))) for _ in range(60)] + ["same\n" * 6, "a b\nc d\n" * 3]
+    texts = list(dict.fromkeys(texts))
+    first, cut = {}, defaultdict(set)
+    for i, text in enumerate(texts):
+        lines = [(at, line) for at, line in enumerate(text.split("\n")) if line]
+        for run in zip(lines, lines[1:], lines[2:]):
+            places = {at for at, _ in run}
+            where, kept = first.setdefault(tuple(line for _, line in run), (i, places))
+            if kept is not places:
+                cut[i] |= places - (kept if where == i else set())
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(table(spark, texts)).collect()}
+    assert got == {i: "\n".join(x for at, x in enumerate(t.split("\n")) if at not in cut[i]) for i, t in enumerate(texts)}
+    assert got[len(texts) - 2] == "same\nsame\nsame\n" and got[len(texts) - 1] == "a b\nc d\na b\n"
+
+
 def test_packing_keeps_every_token_in_gapless_sequences(spark):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
     texts = odd_texts() + [prose(s, 40 * s) for s in range(1, 30)]
+    texts += ["a" + " " * 2_000_000 + "b", "\n" * 12_000 + "<|endoftext|>" + " \u3000" * 8_000]
     texts += ["one<|endoftext|>two", "<|endoftext|>", " <|endoftext|><|endoftext|>\n<|endoftext|"]
     rows = packing.pack_documents(table(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken"), size=512).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
