@@ -69,6 +69,16 @@ def location_dim(unified: DataFrame) -> DataFrame:
     )
 
 
+def time_use(readings: DataFrame) -> DataFrame:
+    """How many readings of each date use each reading time; ``date_dim`` can be built from it."""
+    return readings.groupBy("reading_date", "ts").agg(F.count("*").alias("readings"))
+
+
+def location_use(readings: DataFrame) -> DataFrame:
+    """How many readings of each date use each location; ``location_dim`` can be built from it."""
+    return readings.groupBy("reading_date", "latitude", "longitude", "region").agg(F.count("*").alias("readings"))
+
+
 def fact_table(unified: DataFrame, insufficient: float | None = 0.0) -> DataFrame:
     """Fact rows: time and location keys, sub-indices, prominent pollutant and AQI."""
     return unified.select(

@@ -19,32 +19,53 @@ from pyspark.sql import functions as F
 
 from airshed.operators.clean import unified_readings
 from airshed.operators.merge import near_keys, rows_for_dates
-from airshed.operators.model import date_dim, fact_table, location_dim, wide_table
+from airshed.operators.model import date_dim, fact_table, location_dim, location_use, time_use, wide_table
 from airshed.operators.rollups import daily_by_region, hourly_by_region
 from airshed.plans.common import raw_pm25, raw_psi
+from airshed.schemas import LAYERS
 from airshed.sources.layer_store import read_layer, write_layer
+from airshed.sources.versions import Version, next_version, publish, read_version, read_versioned, write_versioned
 from airshed.storage import new_work_dir
 
-DATED_LAYERS = ("unified", "wide", "fact", "hourly", "daily")
+ALL_LAYERS = ("unified", "wide", "fact", "hourly", "daily", "date_dim", "location_dim")
 
 
 def build_layers(psi_raw: DataFrame, pm25_raw: DataFrame, root: str) -> None:
-    """Rebuild every layer under ``root`` from the raw tables, replacing previous layers entirely."""
-    spark = psi_raw.sparkSession
-    write_layer(unified_readings(psi_raw, pm25_raw), root, "unified")
-    unified = read_layer(spark, root, "unified")
-    write_layer(wide_table(unified), root, "wide")
-    write_layer(fact_table(unified), root, "fact")
-    write_layer(hourly_by_region(unified), root, "hourly")
-    write_layer(daily_by_region(read_layer(spark, root, "hourly")), root, "daily")
-    _write_dimensions(spark, root)
+    """Rebuild every layer under ``root`` from the raw tables and publish them as a version without earlier rows."""
+    _publish_layers(unified_readings(psi_raw, pm25_raw), root, None, ALL_LAYERS)
+
 
+def _publish_layers(unified: DataFrame, root: str, dates: list[dt.date] | None, layers: Iterable[str]) -> None:
+    """Store ``layers`` for ``dates`` (None: all) from their unified readings, then switch readers to them.
 
-def _write_dimensions(spark: SparkSession, root: str) -> None:
-    """Both dimensions from the stored wide layer (they are small and stored whole)."""
-    wide = read_layer(spark, root, "wide")
-    write_layer(date_dim(wide), root, "date_dim")
-    write_layer(location_dim(wide), root, "location_dim")
+    The dimensions are built from counts of how many readings of a date use each time and location.  Only the
+    counts of ``dates`` are made anew, so no readings of other dates are read; a key stays as long as any date uses it.
+    """
+    spark, layers = unified.sparkSession, set(layers)
+    before = read_version(spark, root)
+    number = 1 if before is None else before.number + 1
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        write_versioned(rows, root, name, number)
+        return read_versioned(spark, root, name, version)
+
+    write_versioned(unified, root, "unified", number)
+    own = spark.read.schema(LAYERS["unified"][0]).parquet(f"{root.rstrip('/')}/unified/version={number}")
+    written = [r[0] for r in own.select("reading_date").distinct().collect()]
+    version = next_version(before, dates or (), written, whole=dates is None)
+    if "wide" in layers:
+        write_versioned(wide_table(own), root, "wide", number)
+    if "fact" in layers:
+        write_versioned(fact_table(own), root, "fact", number)
+    if layers & {"hourly", "daily"}:
+        write_versioned(hourly_by_region(own), root, "hourly", number)
+    if "daily" in layers:
+        hourly = read_versioned(spark, root, "hourly", Version(number, dict.fromkeys(written, number)))
+        write_versioned(daily_by_region(hourly), root, "daily", number)
+    if layers & {"date_dim", "location_dim"}:
+        write_versioned(date_dim(stored("time_use", time_use(own))), root, "date_dim", number)
+        write_versioned(location_dim(stored("location_use", location_use(own))), root, "location_dim", number)
+    publish(spark, root, version)
 
 
 def affected_dates(psi_raw: DataFrame, pm25_raw: DataFrame, new_psi: DataFrame, new_pm25: DataFrame) -> list[dt.date]:
@@ -76,9 +97,6 @@ def affected_dates(psi_raw: DataFrame, pm25_raw: DataFrame, new_psi: DataFrame,
     return sorted(r[0] for r in all_dates.collect() if r[0] is not None)
 
 
-ALL_LAYERS = ("unified", "wide", "fact", "hourly", "daily", "date_dim", "location_dim")
-
-
 def refresh_layers(
     psi_raw: DataFrame,
     pm25_raw: DataFrame,
@@ -86,37 +104,21 @@ def refresh_layers(
     dates: Iterable[dt.date],
     layers: Iterable[str] = ALL_LAYERS,
 ) -> list[dt.date]:
-    """Recompute the stored layers for ``dates`` only, then both dimensions.
+    """Recompute the stored layers for ``dates`` only, then both dimensions, and publish them together.
 
     ``layers`` limits the work to some layers (unified readings are always
-    stored, since the others are computed from them).
+    stored, since the others are computed from them); refresh a root always
+    with the same ones.
 
     ``psi_raw`` and ``pm25_raw`` are the raw tables including the new rows.
-    Dates whose rows all vanished lose their layer rows; other dates are not
-    rewritten.  Safe to repeat: every step overwrites with a deterministic
-    result.  Returns the refreshed dates.
+    Dates whose rows all vanished lose their layer rows; other dates are
+    neither read nor written.  Safe to repeat: readers keep the version before
+    until a refresh is complete.  Returns the refreshed dates.
     """
     dates = sorted(set(dates))
-    if not dates:
-        return dates
-    spark = psi_raw.sparkSession
-    unified = unified_readings(rows_for_dates(psi_raw, dates), rows_for_dates(pm25_raw, dates)).where(
-        F.col("reading_date").isin(*dates)
-    )
-    layers = set(layers)
-    write_layer(unified, root, "unified", dates)
-    stored = read_layer(spark, root, "unified").where(F.col("reading_date").isin(*dates))
-    if "wide" in layers:
-        write_layer(wide_table(stored), root, "wide", dates)
-    if "fact" in layers:
-        write_layer(fact_table(stored), root, "fact", dates)
-    if layers & {"hourly", "daily"}:
-        write_layer(hourly_by_region(stored), root, "hourly", dates)
-    if "daily" in layers:
-        hourly = read_layer(spark, root, "hourly").where(F.col("measurement_date").isin(*dates))
-        write_layer(daily_by_region(hourly), root, "daily", dates)
-    if "wide" in layers and layers & {"date_dim", "location_dim"}:
-        _write_dimensions(spark, root)
+    if dates:
+        unified = unified_readings(rows_for_dates(psi_raw, dates), rows_for_dates(pm25_raw, dates))
+        _publish_layers(unified.where(F.col("reading_date").isin(*dates)), root, dates, layers)
     return dates
 
 

@@ -18,7 +18,7 @@ from airshed.operators.merge import merge_readings
 from airshed.schemas import PM25_MEASURES, PM25_RAW, PSI_MEASURES, PSI_RAW, names
 from airshed.sources import history as H
 from airshed.sources import landed as L
-from airshed.sources.layer_store import by_date
+from airshed.sources.layer_store import by_date, stored_or_empty
 from airshed.storage import delete_work_dir, new_work_dir
 
 RAW_SCHEMAS = {"psi": PSI_RAW, "pm2.5": PM25_RAW}
@@ -183,7 +183,7 @@ def load_documents(
     """
     rows, rejects = document_batch(landed, feed, load_ts)
     if quarantine_path:
-        known = _stored_or_empty(spark, quarantine_path, rejects)
+        known = stored_or_empty(spark, quarantine_path, rejects)
         same = [rejects[c].eqNullSafe(known[c]) for c in rejects.columns]
         rejects.join(known, same, "left_anti").write.mode("append").parquet(quarantine_path)
     dates = sorted(r[0] for r in rows.select("reading_date").distinct().collect() if r[0] is not None)
@@ -192,7 +192,7 @@ def load_documents(
     touched = F.col("reading_date").isin(*dates)
     old = read_raw(spark, raw_path, feed).where(touched)
     superseded_path = f"{raw_path}_superseded"
-    superseded = _stored_or_empty(spark, superseded_path, old).where(touched)
+    superseded = stored_or_empty(spark, superseded_path, old).where(touched)
     fresh = new_versions(new_versions(rows, old, feed), superseded, feed)
     staging = new_work_dir(spark, "raw-merge")
     by_date(old.unionByName(fresh), "reading_date").write.partitionBy("reading_date").parquet(f"{staging}/all")
@@ -207,14 +207,6 @@ def load_documents(
     return dates
 
 
-def _stored_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The table at ``path`` with the columns of ``like``, or an empty one if nothing is stored there yet."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-    return spark.createDataFrame([], like.schema)
-
-
 def next_load_time(spark: SparkSession, data_dir: str) -> dt.datetime:
     """Default load time: one hour after the latest load recorded in either raw table."""
     from airshed.sources.tables import read_table

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.dashboard import dashboard_frame, dashboard_panels
 from airshed.sources.layer_store import read_layer
+from airshed.sources.versions import read_version
 
 
 def stored_layers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The hourly, daily and wide layers stored under ``root``."""
-    return read_layer(spark, root, "hourly"), read_layer(spark, root, "daily"), read_layer(spark, root, "wide")
+    """The hourly, daily and wide layers stored under ``root``, all as of the same version."""
+    version = read_version(spark, root)
+    return tuple(read_layer(spark, root, name, version) for name in ("hourly", "daily", "wide"))
 
 
 def dashboard_from_layers(spark: SparkSession, root: str, date=None, region: str | None = None) -> DataFrame:

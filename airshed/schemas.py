@@ -101,6 +101,9 @@ DAILY = ddl(
     "measurement_date date, region string, pm10_avg double, pm25_avg double, o3_avg double, "
     "co_avg double, so2_avg double, prominent_pollutant string, aqi double"
 )
+# Readings per date that use a key of a dimension.
+TIME_USE = ddl("reading_date date, ts timestamp_ntz, readings bigint")
+LOCATION_USE = ddl("reading_date date, latitude double, longitude double, region string, readings bigint")
 
 RAW_TABLES = {"psi_readings": PSI_RAW, "pm25_readings": PM25_RAW}
 SOURCE_TABLES = {
@@ -122,6 +125,8 @@ LAYERS = {
     "fact": (FACT, "reading_date"),
     "hourly": (HOURLY, "measurement_date"),
     "daily": (DAILY, "measurement_date"),
+    "time_use": (TIME_USE, "reading_date"),
+    "location_use": (LOCATION_USE, "reading_date"),
     "date_dim": (DATE_DIM, None),
     "location_dim": (LOCATION_DIM, None),
 }
