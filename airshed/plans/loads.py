@@ -10,15 +10,16 @@ table unchanged.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.merge import merge_readings
+from airshed.operators.merge import merge_readings, near_keys
 from airshed.schemas import PM25_MEASURES, PM25_RAW, PSI_MEASURES, PSI_RAW, names
 from airshed.sources import history as H
 from airshed.sources import landed as L
-from airshed.sources.layer_store import by_date, stored_or_empty
+from airshed.sources.layer_store import by_date, replace_dates, stored_or_empty
 from airshed.storage import delete_work_dir, new_work_dir
 
 RAW_SCHEMAS = {"psi": PSI_RAW, "pm2.5": PM25_RAW}
@@ -123,33 +124,35 @@ def load_history_folder(
     )
 
 
-def document_batch(
-    landed: DataFrame, feed: str, load_ts=None, fields: L.PayloadFields = L.PayloadFields()
-) -> tuple[DataFrame, DataFrame]:
-    """Rows of landed documents for one feed stamped with a load time; returns (rows, rejects).
+def document_rows(landed: DataFrame, feed: str, load_ts=None, fields: L.PayloadFields | None = None) -> DataFrame:
+    """All rows of landed documents for one feed, in raw layout, stamped with a load time.
 
+    Each document is read by the layout that it is in, or all by ``fields`` if given.
     ``load_ts`` is an instant for the whole batch, or None when ``landed``
     carries a per-file ``load_ts`` column (as a streaming micro-batch does).
-    PSI rows outside ``national`` without both coordinates are rejected as
-    ``missing_coordinates``.
     """
-    parsed = L.read_feed_json(landed, feed, fields=fields)
+    if fields is None:
+        parsed = reduce(DataFrame.unionByName, (L.read_feed_json(L.in_layout(landed, layout), feed, fields=layout) for layout in L.LAYOUTS))
+    else:
+        parsed = L.read_feed_json(landed, feed, fields=fields)
     if load_ts is None:
-        stamps = landed.select(F.col("path").alias("source_file"), "load_ts")
-        rows = parsed.join(stamps, "source_file")
+        rows = parsed.join(landed.select(F.col("path").alias("source_file"), "load_ts"), "source_file")
     else:
         rows = parsed.withColumn("load_ts", instant(load_ts))
-    if feed == "psi":
-        missing = (F.col("latitude").isNull() | F.col("longitude").isNull()) & (F.col("region") != F.lit("national"))
-        rejects = rows.where(missing).select(
-            "source_file", "ts", "region", F.lit("missing_coordinates").alias("reject_reason")
-        )
-        rows = rows.where(~missing)
-    else:
-        rejects = rows.where(F.lit(False)).select(
-            "source_file", "ts", "region", F.lit(None).cast("string").alias("reject_reason")
-        )
-    return rows.select(*names(RAW_SCHEMAS[feed])), rejects
+    return rows.select(*names(RAW_SCHEMAS[feed]))
+
+
+def split_rejects(rows: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, rejects): PSI rows outside ``national`` without both coordinates are ``missing_coordinates``."""
+    missing = (F.col("latitude").isNull() | F.col("longitude").isNull()) & (F.col("region") != F.lit("national"))
+    if feed != "psi":
+        missing = F.lit(False)
+    return rows.where(~missing), rows.where(missing).select("source_file", "ts", "region", F.lit("missing_coordinates").alias("reject_reason"))
+
+
+def document_batch(landed: DataFrame, feed: str, load_ts=None, fields: L.PayloadFields | None = None) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, rejects) of landed documents; see ``document_rows``."""
+    return split_rejects(document_rows(landed, feed, load_ts, fields), feed)
 
 
 def _without_load_time(df: DataFrame, feed: str):
@@ -172,39 +175,58 @@ def load_documents(
 ) -> list[dt.date]:
     """Daily load: parse landed documents, quarantine rejects, merge into the raw table.
 
-    Only the touched ``reading_date`` partitions are rewritten, each with one
+    Only partitions are rewritten that hold a reading of the documents, stored rows
+    of these readings under another ``reading_date`` included; each then has one
     current row per reading.  Rows that lose a merge are kept in
     ``<raw_path>_superseded``: a row equal to a stored or superseded one in every
     column but ``load_ts`` is not new, so loading files again, in any order and
     any number of times, changes nothing, even if files tie on ``updated_at``.
     Losers are stored before the raw table is rewritten, so a load that failed in
-    between can be repeated.  Rejects already in quarantine are not added again.
-    Returns the touched dates.
+    between can be repeated.  Rejected rows go to ``quarantine_path`` and files that
+    are no complete document to ``<quarantine_path>_files``, each once, with a reason.
+    Returns the dates whose current readings may have changed.
     """
-    rows, rejects = document_batch(landed, feed, load_ts)
+    staging = new_work_dir(spark, "raw-merge")
+    document_rows(landed, feed, load_ts).write.parquet(f"{staging}/new")
+    rows, rejects = split_rejects(spark.read.schema(RAW_SCHEMAS[feed]).parquet(f"{staging}/new"), feed)
     if quarantine_path:
-        known = stored_or_empty(spark, quarantine_path, rejects)
-        same = [rejects[c].eqNullSafe(known[c]) for c in rejects.columns]
-        rejects.join(known, same, "left_anti").write.mode("append").parquet(quarantine_path)
-    dates = sorted(r[0] for r in rows.select("reading_date").distinct().collect() if r[0] is not None)
-    if not dates:
-        return dates
+        documents = L.parsed_documents(landed.where(F.col("feed") == feed))
+        unusable = documents.where(~F.col("complete")).select(F.col("path").alias("source_file"), F.lit("unparseable").alias("reject_reason"))
+        for rejected, path in ((rejects, quarantine_path), (unusable, f"{quarantine_path}_files")):
+            known = stored_or_empty(spark, path, rejected)
+            same = [rejected[c].eqNullSafe(known[c]) for c in rejected.columns]
+            rejected.join(known, same, "left_anti").write.mode("append").parquet(path)
+    stored = read_raw(spark, raw_path, feed)
+    dates = _dates_of_readings(rows, stored)
+    if dates:
+        _merge_rows(spark, rows, feed, raw_path, dates, staging)
+    delete_work_dir(spark, staging)
+    return dates
+
+
+def _dates_of_readings(rows: DataFrame, stored: DataFrame) -> list[dt.date]:
+    """Dates of ``rows`` and of every stored row of the same readings, found by a scan of their time ranges only."""
+    keys = rows.select("ts", "region").distinct()
+    near = near_keys(keys)
+    if near is None:
+        return []
+    held = stored.where(near).select("ts", "region", "reading_date").join(keys, ["ts", "region"], "left_semi")
+    return sorted(r[0] for r in rows.select("reading_date").union(held.select("reading_date")).distinct().collect() if r[0] is not None)
+
+
+def _merge_rows(spark: SparkSession, rows: DataFrame, feed: str, raw_path: str, dates: list[dt.date], staging: str) -> None:
     touched = F.col("reading_date").isin(*dates)
     old = read_raw(spark, raw_path, feed).where(touched)
     superseded_path = f"{raw_path}_superseded"
     superseded = stored_or_empty(spark, superseded_path, old).where(touched)
     fresh = new_versions(new_versions(rows, old, feed), superseded, feed)
-    staging = new_work_dir(spark, "raw-merge")
     by_date(old.unionByName(fresh), "reading_date").write.partitionBy("reading_date").parquet(f"{staging}/all")
     candidates = read_raw(spark, f"{staging}/all", feed)
     by_date(merge_readings(candidates, MEASURES[feed]), "reading_date").write.partitionBy("reading_date").parquet(f"{staging}/merged")
     merged = read_raw(spark, f"{staging}/merged", feed)
     losers = new_versions(new_versions(candidates, merged, feed), superseded, feed)
     by_date(losers, "reading_date").write.mode("append").partitionBy("reading_date").parquet(superseded_path)
-    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("reading_date").parquet(raw_path)
-    delete_work_dir(spark, staging)
-    return dates
+    replace_dates(merged, raw_path, RAW_SCHEMAS[feed], "reading_date", dates)
 
 
 def next_load_time(spark: SparkSession, data_dir: str) -> dt.datetime:

@@ -10,31 +10,13 @@ from pyspark.sql import functions as F
 
 from airshed.plans import layers, loads
 from airshed.sources.acquire import fetch_feeds, land_payloads, landed_folder_files, previous_day_manifest
-from airshed.sources.landed import PayloadFields, parsed_documents
+from airshed.sources.landed import SECOND_LAYOUT, PayloadFields, parsed_documents
 from airshed.sources.layer_store import read_layer
 from airshed.sources.tables import read_table
 from airshed.storage import new_work_dir
 
 FEEDS = {"psi": "psi_readings", "pm2.5": "pm25_readings"}
 
-#: Names in the documents of the service's second layout.
-SECOND_LAYOUT = PayloadFields(
-    regions="regionMetadata",
-    latitude="labelLocation.latitude",
-    longitude="labelLocation.longitude",
-    updated_at="updatedTimestamp",
-    measures={
-        "psi": "psi_twenty_four_hourly",
-        "pm10": "pm10_sub_index",
-        "pm25": "pm25_sub_index",
-        "o3": "o3_sub_index",
-        "co": "co_sub_index",
-        "so2": "so2_sub_index",
-        "no2": "no2_one_hour_max",
-        "pm25_hourly": "pm25_one_hourly",
-    },
-)
-
 
 def nightly_update(
     spark: SparkSession,
@@ -56,12 +38,11 @@ def nightly_update(
     request(manifest).write.parquet(log)
     land_payloads(spark.read.parquet(log), f"{root}/landing")
     landed = landed_folder_files(spark, f"{root}/landing", manifest)
-    new = []
+    dates = {yesterday}
     for feed, table in FEEDS.items():
-        loads.load_documents(spark, landed, feed, load_ts, f"{root}/{table}", f"{root}/rejects/{feed}")
-        new.append(loads.document_batch(landed, feed, load_ts)[0])
+        dates.update(loads.load_documents(spark, landed, feed, load_ts, f"{root}/{table}", f"{root}/rejects/{feed}"))
     raw = [loads.read_raw(spark, f"{root}/{table}", feed) for feed, table in FEEDS.items()]
-    layers.refresh_layers(*raw, f"{root}/layers", {yesterday, *layers.affected_dates(*raw, *new)})
+    layers.refresh_layers(*raw, f"{root}/layers", dates)
     return read_layer(spark, f"{root}/layers", "daily").where(F.col("measurement_date") == yesterday)
 
 
