@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,13 @@ def nightly_update(
     root: str,
     as_of: dt.datetime,
     load_ts: dt.datetime,
-    request: Callable[[DataFrame], DataFrame] = fetch_feeds,
+    request: Callable[[DataFrame], DataFrame] = partial(fetch_feeds, max_attempts=3),
 ) -> DataFrame:
     """Fetch, land, load and report the day before ``as_of``; returns that day's rows of the daily layer.
 
     ``root`` holds both raw tables and gets ``fetch_log``, ``landing``, ``rejects``
     and ``layers``.  ``request`` turns the manifest into one row per answer, as
-    ``fetch_feeds`` does.  Every outcome is logged before anything is landed.
+    ``fetch_feeds`` does, by default with three tries.  Every outcome is logged before anything is landed.
     Running the job again for the same day changes no table but the log.
     """
     manifest = previous_day_manifest(spark, as_of)

@@ -3,7 +3,8 @@
 * ``request_manifest`` / ``previous_day_manifest``: one request per day and
   feed; "yesterday" is measured in local time (``Asia/Singapore``).
 * ``fetch_feeds``: one GET per manifest row, run on the executors with
-  ``mapInPandas``.  The partition count bounds how many requests run at once;
+  ``mapInPandas``, repeated after a wait if it fails.  The partition count
+  bounds how many requests run at once;
   every request has a timeout and every failure is recorded as a row while
   the other rows continue.  A task may be retried, so callers store the
   fetched rows once (``daily_feed_download`` writes them as a fetch log)
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -85,41 +87,70 @@ def previous_day_manifest(
     return request_manifest(spark, day, day, feeds)
 
 
-def _fetch_partition(fetcher: Fetcher) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _ask(fetcher: Fetcher, feed: str, day: dt.date, more: dict) -> tuple:
+    """One request: (status, payload, error, payload bytes, time, ok).  Only a JSON payload is a good answer."""
+    attempted = pd.Timestamp.now(tz="UTC")
+    try:
+        status, body, error = fetcher(feed, day, **more)
+    except Exception as e:
+        status, body, error = None, None, f"{type(e).__name__}: {e}"
+    ok = status == 200 and error is None
+    if ok:
+        try:
+            json.loads(body)
+        except (TypeError, ValueError) as e:
+            ok, error = False, f"{type(e).__name__}: {e}"
+    return status, body, error, len(body.encode("utf-8")) if body is not None else None, attempted, ok
+
+
+def _fetch_partition(fetcher: Fetcher, keys: list[str], max_attempts: int, wait: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    answer = ["http_status", "payload", "error", "payload_bytes", "attempted_at", "ok"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for feed, day in zip(batch["feed"], batch["request_date"]):
-                attempted = pd.Timestamp.now(tz="UTC")
-                try:
-                    status, body, error = fetcher(feed, day)
-                except Exception as e:
-                    status, body, error = None, None, f"{type(e).__name__}: {e}"
-                ok = status == 200 and error is None
-                if ok:
-                    try:
-                        json.loads(body)
-                    except (TypeError, ValueError) as e:
-                        ok, error = False, f"{type(e).__name__}: {e}"
-                size = len(body.encode("utf-8")) if body is not None else None
-                out.append((feed, day, status, body, error, size, attempted, ok))
-            yield pd.DataFrame(
-                out,
-                columns=["feed", "request_date", "http_status", "payload", "error", "payload_bytes", "attempted_at", "ok"],
-            ).astype({"http_status": "Int32", "payload_bytes": "Int64"})
+            # Failed requests wait together, so a long list of them costs one wait per round and not one each.
+            out, left = [], batch.to_dict("records")
+            for attempt in range(max_attempts):
+                if attempt and left:
+                    time.sleep(wait * 2 ** (attempt - 1))
+                tries = [(row, _ask(fetcher, row["feed"], row["request_date"], {k: v for k, v in row.items() if k not in ("feed", "request_date")})) for row in left]
+                out += [(*(row[k] for k in keys), *got) for row, got in tries]
+                left = [row for row, got in tries if not got[-1]]
+            yield pd.DataFrame(out, columns=[*keys, *answer]).astype({"http_status": "Int32", "payload_bytes": "Int64"})
 
     return run
 
 
-def fetch_feeds(manifest: DataFrame, fetcher: Fetcher | None = None, parallelism: int = 4) -> DataFrame:
-    """One request per manifest row; status, payload or error per row.
+def fetch_feeds(
+    manifest: DataFrame, fetcher: Fetcher | None = None, parallelism: int = 4, max_attempts: int = 1, wait: float = 30.0
+) -> DataFrame:
+    """Request every manifest row until its first good answer, at most ``max_attempts`` times.
 
-    ``parallelism`` partitions bound the number of concurrent requests.
+    Returns one row per try with its status, payload or error.  Before a second try ``wait`` seconds pass,
+    and twice as long before each later one; other requests go on meanwhile.  ``parallelism`` partitions bound
+    the number of concurrent requests.  Manifest columns beside ``feed`` and ``request_date`` are given to
+    ``fetcher`` by name; a ``batch`` column is returned as well.
     """
-    fetcher = fetcher or HttpFetcher()
-    return manifest.select("feed", "request_date").repartition(parallelism).mapInPandas(
-        _fetch_partition(fetcher), FETCHED_SCHEMA
-    )
+    keys = [c for c in ("batch", "feed", "request_date") if c in manifest.columns]
+    schema = ("batch string, " if "batch" in keys else "") + FETCHED_SCHEMA
+    return manifest.repartition(parallelism).mapInPandas(_fetch_partition(fetcher or HttpFetcher(), keys, max_attempts, wait), schema)
+
+
+def download_with_retries(
+    manifest: DataFrame, landing_dir: str, log_dir: str, fetcher: Fetcher | None = None, max_attempts: int = 3, wait: float = 30.0
+) -> DataFrame:
+    """Request a manifest of ``batch``, ``feed`` and ``request_date``, repeating what fails; returns a row per request.
+
+    Every try is logged under ``log_dir`` (a new folder), and good answers are landed from the log.  The
+    result has the number of ``attempts``, the ``outcome`` (``landed`` or ``failed``) and the last try's ``http_status`` and ``error``.
+    """
+    fetched = fetch_feeds(manifest, fetcher, max_attempts=max_attempts, wait=wait)
+    fetched.write.parquet(log_dir)
+    log = manifest.sparkSession.read.schema(fetched.schema).parquet(log_dir)
+    land_payloads(log, landing_dir)
+    last = F.max_by(F.struct("ok", "http_status", "error"), F.struct("ok", "attempted_at")).alias("last")
+    requests = log.groupBy("batch", "feed", "request_date").agg(F.count("*").cast("int").alias("attempts"), last)
+    return requests.select("batch", "feed", "request_date", "attempts", F.when(F.col("last.ok"), "landed").otherwise("failed").alias("outcome"), "last.http_status", "last.error")
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -195,16 +226,20 @@ def daily_feed_download(
     as_of: dt.datetime | None = None,
     fetcher: Fetcher | None = None,
     manifest: DataFrame | None = None,
+    max_attempts: int = 1,
+    wait: float = 30.0,
 ) -> DataFrame:
     """The scheduled job: request yesterday's feeds, log every outcome, land good payloads, audit.
 
+    Failed requests are repeated as by ``fetch_feeds``.
+
     The fetched rows are written to ``log_dir`` first and landed from that
     stored copy, so a retried task can never land a payload twice.  Returns
     the audit of the requested feed-days.
     """
     if manifest is None:
         manifest = previous_day_manifest(spark, as_of or dt.datetime.now(dt.timezone.utc))
-    fetch_feeds(manifest, fetcher).write.mode("append").partitionBy("request_date").parquet(log_dir)
+    fetch_feeds(manifest, fetcher, max_attempts=max_attempts, wait=wait).write.mode("append").partitionBy("request_date").parquet(log_dir)
     days = [r[0] for r in manifest.select("request_date").distinct().collect()]
     logged = spark.read.schema(FETCHED_SCHEMA).parquet(log_dir).where(F.col("request_date").isin(days))
     this_run = logged.join(manifest.select("feed", "request_date").distinct(), ["feed", "request_date"], "left_semi")

@@ -7,6 +7,7 @@ from airshed.operators.downloads import request_manifest
 from airshed.sources.acquire import (
     audit_landing_folder,
     daily_feed_download,
+    download_with_retries,
     fetch_feeds,
     land_payloads,
     previous_day_manifest,
@@ -67,3 +68,26 @@ def test_landing_twice_keeps_one_file_per_feed_day(spark, tmp_path):
         land_payloads(fetch_feeds(manifest, ScriptedFetcher()), str(tmp_path))
     rows = audit_landing_folder(manifest, spark, str(tmp_path)).collect()
     assert [(r.landed_files, r.status) for r in rows] == [(1, "landed")]
+
+
+class RecoveringFetcher:
+    """Answers made up for the test: each day fails as many times as its number says, then gives a document."""
+
+    def __init__(self):
+        self.asked = {}
+
+    def __call__(self, feed, day, batch):
+        self.asked[day] = self.asked.get(day, 0) + 1
+        return (200, json.dumps({"batch": batch}), None) if self.asked[day] > day.day else (502, None, "bad gateway")
+
+
+def test_failed_requests_are_repeated_until_they_succeed(spark, tmp_path):
+    days = [dt.date(2025, 4, 30) + dt.timedelta(days=n) for n in range(1, 5)]
+    manifest = spark.createDataFrame([("b1", "psi", day) for day in days], "batch string, feed string, request_date date")
+    got = download_with_retries(manifest, str(tmp_path / "landing"), str(tmp_path / "log"), RecoveringFetcher(), wait=0.01)
+    rows = {r.request_date.day: tuple(r)[3:] for r in got.collect()}
+    failed = (3, "failed", 502, "bad gateway")
+    assert rows == {1: (2, "landed", 200, None), 2: (3, "landed", 200, None), 3: failed, 4: failed}
+    assert spark.read.parquet(str(tmp_path / "log")).count() == 11
+    landed = audit_landing_folder(manifest.select("feed", "request_date"), spark, str(tmp_path / "landing")).collect()
+    assert {r.request_date.day: r.status for r in landed} == {1: "landed", 2: "landed", 3: "missing", 4: "missing"}

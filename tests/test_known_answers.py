@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 
+from airshed.operators.analysis import gap_filled_hourly
 from airshed.operators.clean import unified_readings
 from airshed.operators.downloads import fetch_retry_list
 from airshed.operators.profiles import gate_failure_rate
@@ -104,3 +105,13 @@ def test_registry_supplies_missing_coordinates_once_per_line(spark):
     typed = standardize_psi_history_filled(staged, sites).select("line_number", "reject_reason").collect()
     assert sorted(map(tuple, typed), key=str) == [
         (2, None), (3, None), (4, "missing_coordinates"), (4, "missing_coordinates"), (5, "bad_coordinate")]
+
+
+def test_short_gaps_lie_on_a_straight_line(spark):
+    day = dt.date(2025, 5, 9)
+    hours = {0: 10.0, 3: 40.0, 4: None, 12: 7.0}
+    psi, _ = frames(spark, [psi_row(day, hour, 20, "east", value, None, None, None, None) for hour, value in hours.items()], [])
+    rows = sorted(gap_filled_hourly(psi).collect(), key=lambda r: r.measurement_time)
+    assert [(r.measurement_time.hour, r.pm10, r.filled, r.prominent_pollutant, r.aqi) for r in rows] == [
+        (0, 10.0, 0, "PM10", 0.0), (1, 20.0, 1, "PM10", 0.0), (2, 30.0, 1, "PM10", 0.0), (3, 40.0, 0, "PM10", 0.0), (12, 7.0, 0, "PM10", 0.0)]
+    assert gap_filled_hourly(psi, max_gap=8).count() == 13

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from airshed.plans import analysis as A
 from airshed.plans import model as M
 from airshed.plans import reports as R
 from airshed.plans import sources as SRC
@@ -65,6 +66,9 @@ CASES = {
     "pollutant_trends": (T.pollutant_trends, T.POLLUTANT_TRENDS_SQL),
     "sensor_outages": (T.sensor_outages, T.SENSOR_OUTAGES_SQL),
     "late_correction_impact": (T.late_correction_impact, T.LATE_CORRECTION_IMPACT_SQL),
+    "load_reconciliation": (A.load_reconciliation, A.LOAD_RECONCILIATION_SQL),
+    "area_report": (A.area_report, A.AREA_REPORT_SQL),
+    "gap_filled_hourly": (A.gap_filled_hourly, A.GAP_FILLED_HOURLY_SQL),
 }
 
 ORDERED = {"available_dates", "available_regions", "hourly_aqi_series", "hourly_subindex_series"}
