@@ -76,7 +76,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 2000, unlabe
             rows = [x.astype(np.float16).tobytes() for _, c in trigram_counts(batch.column("text"), SIZE, False) for x in _content(c)]
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary()), batch.column("metadata")], ["quality", "content", "metadata"])
 
-    known = _views(docs.join(bounded_sample(marks, "quality", labelled), "doc_id"), "quality")
+    known = _views(docs.join(F.broadcast(bounded_sample(marks, "quality", labelled)), "doc_id"), "quality")
     pool = _views(bounded_sample(docs.withColumn("quality", F.lit(-1)), "quality", unlabelled), "quality")
     rows = known.union(pool).mapInArrow(features, "quality int, content binary, metadata array<double>").toArrow()
     y = rows["quality"].to_numpy()
