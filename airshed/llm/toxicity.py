@@ -36,11 +36,31 @@ def _words(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(words[i:j])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, positives: int = 4000, unlabelled: int = 12000) -> ToxicityModel:
+def _texts_with(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """How many texts of ``docs`` hold each of ``words`` (sorted hashes)."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(words) + 1, np.int64)
+        for batch in batches:
+            for held in _words(batch.column("text")):
+                place = np.searchsorted(words, held).clip(max=len(words) - 1)
+                total[place[words[place] == held]] += 1
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["word", "texts"])
+
+    out = np.zeros(len(words), np.int64)
+    for word, texts in docs.select("text").mapInArrow(count, "word long, texts long").groupBy("word").agg(F.sum("texts")).collect():
+        out[word] = texts
+    return out
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, positives: int = 4000, unlabelled: int = 12000, most_words: int = 500) -> ToxicityModel:
     """Learn from ``text`` of ``docs`` and the toxic rows of ``labels`` (``doc_id``, ``toxic``).
 
     About ``positives`` toxic examples and ``unlabelled`` other texts are used,
-    or all if there are fewer.  The toxic share is that of the labelled rows.
+    or all if there are fewer; the model knows the ``most_words`` words that mark
+    the examples most clearly against their frequency in all texts of ``docs``.
+    The toxic share is that of the labelled rows.  Repeated rows count repeatedly.
     Without a toxic example, or a word that marks them, every score is low.
     """
     marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -56,25 +76,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, positives: int = 4000, unla
     texts = docs.where("text is not null").select("doc_id", "text")
     examples = bounded_sample(marks.where("toxic = 1"), "toxic", positives)
     pool = bounded_sample(texts.withColumn("toxic", F.lit(0)), "toxic", unlabelled)
-    rows = pool.union(texts.join(examples, "doc_id")).select("toxic", "text").mapInArrow(hashed, "toxic int, words binary").collect()
+    rows = pool.union(texts.join(F.broadcast(examples), "doc_id")).select("toxic", "text").mapInArrow(hashed, "toxic int, words binary").collect()
     held = {k: [np.frombuffer(r.words, np.uint64) for r in rows if r.toxic == k] for k in (0, 1)}
     if not held[0] or not held[1]:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -4.0)
-    words = _telling_words(held[1], held[0])
+    vocabulary, hits = np.unique(np.concatenate(held[1]), return_counts=True)
+    vocabulary, hits = vocabulary[hits >= 3], hits[hits >= 3]
+    if not len(vocabulary):
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -4.0)
+    telling = _telling(hits / len(held[1]), _texts_with(texts, vocabulary), texts.count(), len(held[1]))
+    words = np.sort(vocabulary[telling[:most_words]])
     return _fit(words, _presence(held[1], words), _presence(held[0], words), prior)
 
 
-def _telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], most: int = 500) -> np.ndarray:
-    """Words that positive texts hold more often than chance explains."""
-    vocabulary, hits = np.unique(np.concatenate(positive), return_counts=True)
-    vocabulary, hits = vocabulary[hits >= 3], hits[hits >= 3]
-    other, counts = np.unique(np.concatenate(unlabelled), return_counts=True)
-    place = np.searchsorted(other, vocabulary).clip(max=max(0, len(other) - 1))
-    base = np.where(other[place] == vocabulary, counts[place], 0) if len(other) else np.zeros(len(vocabulary))
-    p, q = hits / len(positive), (base + 0.5) / (len(unlabelled) + 1)
-    excess = (p - q) / np.sqrt(q * (1 - q).clip(1e-9) / len(positive) + 1e-12)
-    telling = np.flatnonzero((excess > 5) & (p > 2 * q))
-    return np.sort(vocabulary[telling[np.argsort(-excess[telling])[:most]]])
+def _telling(share: np.ndarray, texts: np.ndarray, total: int, examples: int) -> np.ndarray:
+    """Places of the words that examples hold more often than chance explains, the clearest first."""
+    usual = (texts + 0.5) / (total + 1)
+    excess = (share - usual) / np.sqrt(usual * (1 - usual).clip(1e-9) / examples + 1e-12)
+    telling = np.flatnonzero((excess > 5) & (share > 2 * usual))
+    return telling[np.argsort(-excess[telling], kind="stable")]
 
 
 def _presence(texts: list[np.ndarray], words: np.ndarray) -> np.ndarray:
