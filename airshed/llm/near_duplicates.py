@@ -16,7 +16,8 @@ anything else.
 Candidates only decide which documents are checked together.  Within each
 connected group of candidates every pair of different documents is verified on
 its full n-gram sets, in blocks, and only counts and a few links per block leave
-a task.  Exact copies are folded into one node before all of this.
+a task.  A group that fits one block is sent once; a larger one is sent once per
+block that it fills.  Exact copies are folded into one node before all of this.
 """
 
 from __future__ import annotations
@@ -40,10 +41,13 @@ TREES = 12
 DEPTH = 8
 #: Minimum hashes kept, one byte each, to estimate similarity.
 SKETCH = 64
-#: Documents of one side of a verification block.
-BLOCK = 64
-#: N-grams that a block compares at once.
-COLUMNS = 1 << 14
+#: Documents, and n-grams of all of them, on one side of a verification block, on average.
+BLOCK = 1024
+BLOCK_NGRAMS = 1 << 20
+#: N-grams held by more documents of a block are compared as columns of a matrix, others pair by pair.
+RARE = 16
+#: Cells of such a matrix that are held at once.
+CELLS = 1 << 24
 #: Estimated similarity from which two documents are checked together, this far below the threshold.
 MARGIN = 0.2
 
@@ -55,7 +59,7 @@ def stop_depth(threshold: float, recall: float, trees: int = TREES) -> int:
 
 
 def _sketch(ngram: int):
-    """Per document: node (hash of its n-gram set), tree keys and similarity sketch."""
+    """Per document: node (hash of its n-gram set), number of n-grams, tree keys and similarity sketch."""
     random = np.random.default_rng(7)
     count = TREES * DEPTH
     factors = (random.integers(0, 1 << 31, count, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -70,21 +74,21 @@ def _sketch(ngram: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, keys, sketches = [], [], []
+            nodes, sizes, keys, sketches = [], [], [], []
             for _, data, ends in text_slices(batch.column("text")):
                 words, at = word_hashes(data, ends)
                 for start, stop in zip(at[:-1], at[1:], strict=True):
                     shingles = shingle_hashes(words[start:stop], ngram)
                     if len(shingles) == 0:
-                        nodes.append(None), keys.append(None), sketches.append(None)
+                        nodes.append(None), sizes.append(0), keys.append(None), sketches.append(None)
                         continue
                     values = minima(shingles)
-                    nodes.append(_node(shingles))
+                    nodes.append(_node(shingles)), sizes.append(len(shingles))
                     keys.append((values >> np.uint32(16)).astype(">u2").tobytes())
                     sketches.append((values[:SKETCH] >> np.uint32(8)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("copy_key"), pa.array(nodes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
-                ["doc_id", "copy_key", "node", "tree_keys", "sketch"],
+                [batch.column("doc_id"), batch.column("copy_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
+                ["doc_id", "copy_key", "node", "ngrams", "tree_keys", "sketch"],
             )
 
     return run
@@ -160,38 +164,53 @@ def _shingles(ngram: int):
     return run
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of values that each two of the sets share."""
+    n = len(sets)
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, row = values[order], np.repeat(np.arange(n), [len(x) for x in sets])[order]
+    start = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    count = np.diff(np.append(start, len(values)))
+    common = np.zeros(n * n, np.float32)
+    rare = start[(count > 1) & (count <= RARE)], count[(count > 1) & (count <= RARE)]
+    for i in range(RARE - 1):
+        for j in range(i + 1, RARE):
+            at = rare[0][rare[1] > j]
+            np.add.at(common, row[at + i] * n + row[at + j], np.float32(1))
+    common = common.reshape(n, n)
+    common += common.T.copy()
+    frequent = np.flatnonzero(count > RARE)
+    step = max(1, CELLS // n)
+    for first in range(0, len(frequent), step):
+        here = frequent[first : first + step]
+        column = np.repeat(np.arange(len(here)), count[here])
+        within = np.arange(len(column)) - np.repeat(np.cumsum(count[here]) - count[here], count[here])
+        held = np.zeros((n, len(here)), np.float32)
+        held[row[start[here][column] + within], column] = 1
+        common += held @ held.T
+    return common
+
+
 def _verify(threshold: float):
     """Compare all pairs of a block; per document: similar rows on the other side, and the least node it reaches."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, links, roots = [], [], []
         for group in sorted_groups(batches, ["family", "left", "right"]):
             node, copies, part = (group.column(c).to_numpy() for c in ("node", "copies", "part"))
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles").chunk(0)]
-            sizes = np.array([len(x) for x in sets])
-            _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-            shared = np.cumsum(count > 1) - 1
-            use = count[place] > 1
-            row, column = np.repeat(np.arange(len(sets)), sizes)[use], shared[place[use]]
-            common = np.zeros((len(sets), len(sets)))
-            for first in range(0, int(shared[-1]) + 1, COLUMNS):
-                here = (column >= first) & (column < first + COLUMNS)
-                held = np.zeros((len(sets), COLUMNS), np.float32)
-                held[row[here], column[here] - first] = 1
-                common += held @ held.T
+            sizes = np.array([len(x) for x in sets], np.float64)
+            common = _common(sets)
             similar = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-9
             np.fill_diagonal(similar, False)
             if group.column("left")[0] != group.column("right")[0]:
                 similar &= part[:, None] != part[None, :]
-            root = node.copy()
-            while True:
-                least = np.minimum(root, np.where(similar, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-                if (least == root).all():
-                    break
-                root = least
-            nodes.append(node), links.append(similar @ copies), roots.append(root)
-        if nodes:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (nodes, links, roots)], ["node", "links", "root"])
+            a, b = np.nonzero(similar)
+            links = np.bincount(a, weights=copies[b], minlength=len(node)).astype(np.int64)
+            order = np.argsort(node)
+            rank = np.argsort(order)
+            root = node[order[_connect(len(node), rank[a], rank[b])[rank]]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node, links, root)], ["node", "links", "root"])
 
     return run
 
@@ -220,12 +239,13 @@ def _classified(docs: DataFrame, work: Workspace, ngram: int, threshold: float,
     """
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("copy_key")).withColumn("doc_id", F.col("doc_id").cast("long"))
     sketched = work.store(
-        rows.mapInArrow(_sketch(ngram), "doc_id long, copy_key long, node long, tree_keys binary, sketch binary")
+        rows.mapInArrow(_sketch(ngram), "doc_id long, copy_key long, node long, ngrams long, tree_keys binary, sketch binary")
     )
     nodes = work.store(
         sketched.where("node is not null").groupBy("node").agg(
             F.count("*").alias("copies"),
             F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy_key")).alias("first"),
+            F.first("ngrams").alias("ngrams"),
             F.first("tree_keys").alias("tree_keys"),
             F.first("sketch").alias("sketch"),
         )
@@ -239,10 +259,11 @@ def _classified(docs: DataFrame, work: Workspace, ngram: int, threshold: float,
     near = trie.mapInArrow(_neighbours(stop_depth(threshold, recall), threshold - MARGIN, threshold), "a long, b long")
     families = connected_components(work.store(near.distinct()), work).withColumnRenamed("root", "family")
     families = work.store(families.union(families.select(F.col("family").alias("node"), "family")).distinct())
-    sizes = work.store(families.groupBy("family").agg(F.count("*").alias("size")))
+    related = work.store(families.join(nodes.select("node", "copies", "ngrams", "first.copy_key"), "node"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("ngrams") / BLOCK_NGRAMS)).alias("parts")
     members = work.store(
-        families.join(sizes, "family").join(nodes.select("node", "copies", "first.copy_key"), "node")
-        .select("node", "family", "copies", "copy_key", F.ceil(F.col("size") / BLOCK).alias("parts"))
+        related.join(related.groupBy("family").agg(parts), "family")
+        .select("node", "family", "copies", "copy_key", "parts")
         .withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
     )
     checked = work.store(
