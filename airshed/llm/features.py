@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,22 @@ def bounded_sample(df: DataFrame, label: str, most: int) -> DataFrame:
     return df.where(F.expr("pmod(xxhash64(doc_id), 1000000)") < 1_000_000 * F.element_at(share, F.col(label)))
 
 
+def averaged_fit(rows: DataFrame, per_fit: int, fit: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+    """Mean of the parameters that ``fit`` finds on equal parts of ``rows``, about ``per_fit`` rows each.
+
+    Rows are dealt out in turn, so every part resembles the whole, each row takes
+    part in one fit, and no task grows with the table.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if part := [b for b in batches if b.num_rows]:
+            found = fit(pa.Table.from_batches(part)).astype(np.float64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["place", "value"])
+
+    parts = rows.repartition(max(1, round(rows.count() / per_fit))).mapInArrow(run, "place long, value double")
+    return np.array([value for _, value in sorted(parts.groupBy("place").agg(F.avg("value")).collect())])
+
+
 def fit_softmax(x: np.ndarray, y: np.ndarray, classes: int, l2: float = 1e-4, rounds: int = 300) -> np.ndarray:
     """Weights (features and intercept by classes) of a softmax regression; ``y`` holds class numbers."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
