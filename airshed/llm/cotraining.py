@@ -4,8 +4,12 @@ One classifier sees only the text's content (hashed letter and symbol trigrams),
 the other only page metadata (source, language, length and layout).  Starting
 from few labels, each labels the unlabelled documents it is most sure of and
 hands them to the other as training data, over several rounds.  Both are then
-calibrated on labelled documents, alone and together, and the calibrated
-combination scores every document.
+calibrated on labelled documents that they were not trained on, alone and
+together, and the calibrated combination scores every document.
+
+All unlabelled documents take part.  They are dealt out in equal parts, each part
+runs the exchange with the same labelled documents in a task of its own, and
+every view is the mean of its classifiers.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm.features import bounded_sample, fit_softmax, trigram_counts, unit_rows
+from airshed.llm.features import averaged_fit, bounded_sample, fit_softmax, trigram_counts, unit_rows
 
 SIZE = 1024
 HASHED = 32
@@ -60,40 +64,57 @@ def _content(counts: np.ndarray) -> np.ndarray:
     return unit_rows(np.sqrt(counts)) * np.float32(8)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 2000, unlabelled: int = 4000, rounds: int = 5) -> QualityModel | None:
-    """Train both views on about ``labelled`` rows of each label and ``unlabelled`` other texts.
+def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 2000, per_fit: int = 4000, rounds: int = 5) -> QualityModel | None:
+    """Train both views on about ``labelled`` rows of each label and all texts of ``docs``, ``per_fit`` to a task.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  Returns None if one of
-    the labels is missing.
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  A quarter of the labelled
+    rows calibrates the views and teaches them nothing; where a label would be
+    missing from either part, all labelled rows do both.  Repeated rows count
+    repeatedly.  Returns None if one of the labels is missing.
     """
     marks = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     good, total = marks.agg(F.sum("quality"), F.count("*")).first()
     if not good or good == total:
         return None
+    share = min(0.98, max(0.02, float(good) / total))
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [x.astype(np.float16).tobytes() for _, c in trigram_counts(batch.column("text"), SIZE, False) for x in _content(c)]
-            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary()), batch.column("metadata")], ["quality", "content", "metadata"])
+            names = [n for n in batch.schema.names if n != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(rows, pa.binary())], [*names, "content"])
 
-    known = _views(docs.join(F.broadcast(bounded_sample(marks, "quality", labelled)), "doc_id"), "quality")
-    pool = _views(bounded_sample(docs.withColumn("quality", F.lit(-1)), "quality", unlabelled), "quality")
-    rows = known.union(pool).mapInArrow(features, "quality int, content binary, metadata array<double>").toArrow()
-    y = rows["quality"].to_numpy()
+    apart = F.expr("pmod(xxhash64(doc_id, 'calibration'), 4) = 0").alias("apart")
+    sample = bounded_sample(marks, "quality", labelled).select("doc_id", "quality", apart)
+    known = _views(docs.join(F.broadcast(sample), "doc_id"), "quality", "apart").mapInArrow(features, "quality int, apart boolean, metadata array<double>, content binary").toArrow()
+    y, tested = (known[c].to_numpy() for c in ("quality", "apart"))
     if not {0, 1} <= set(y.tolist()):
         return None
-    content = np.stack([np.frombuffer(x.as_buffer(), np.float16) for x in rows["content"]]).astype(np.float32)
-    raw = np.array(rows["metadata"].to_pylist(), np.float32)
-    centre, spread = raw.mean(axis=0), raw.std(axis=0) + 1e-3
-    views = [content, (raw - centre) / np.maximum(spread, 0.1)]
-    share = min(0.98, max(0.02, float(good) / total))
-    weights = _co_train(views, y, share, rounds)
-    tested = np.flatnonzero(y >= 0)
+    taught = ~tested
+    if min(len(set(y[part].tolist())) for part in (taught, tested)) < 2:
+        taught = tested = np.ones(len(y), bool)
+    content, metadata = _content_rows(known), np.array(known["metadata"].to_pylist(), np.float32)
+    centre, spread = metadata.mean(axis=0), np.maximum(metadata.std(axis=0), 0.1)
+    views = [content, (metadata - centre) / spread]
+    examples = [x[taught].astype(np.float16) for x in views]
+
+    def fit(part: pa.Table) -> np.ndarray:
+        own = _content_rows(part), (np.array(part["metadata"].to_pylist(), np.float32) - centre) / spread
+        both = [np.concatenate([x.astype(np.float32), o]) for x, o in zip(examples, own, strict=True)]
+        known_or_not = np.concatenate([y[taught], np.full(part.num_rows, -1, y.dtype)])
+        return np.concatenate([w.ravel() for w in _co_train(both, known_or_not, share, rounds)])
+
+    found = averaged_fit(_views(docs).mapInArrow(features, "metadata array<double>, content binary"), per_fit, fit).astype(np.float32)
+    weights = [w.reshape(-1, 2) for w in np.split(found, [2 * (SIZE + 1)])]
     odds = np.stack([_log_odds(x[tested], w) for x, w in zip(views, weights, strict=True)], axis=1).astype(np.float64)
     # The sample holds both labels in other shares than the table; the table's odds are put back.
-    shift = np.log(share / (1 - share)) - np.log((y == 1).sum() / (y == 0).sum())
+    shift = np.log(share / (1 - share)) - np.log((y[tested] == 1).sum() / (y[tested] == 0).sum())
     alone = [_calibrate(odds[:, [i]], y[tested], shift) for i in (0, 1)]
-    return QualityModel(weights[0], weights[1], centre, np.maximum(spread, 0.1), alone, _calibrate(odds, y[tested], shift))
+    return QualityModel(weights[0], weights[1], centre, spread, alone, _calibrate(odds, y[tested], shift))
+
+
+def _content_rows(table: pa.Table) -> np.ndarray:
+    return np.stack([np.frombuffer(x.as_buffer(), np.float16) for x in table["content"]]).astype(np.float32)
 
 
 def _co_train(views: list[np.ndarray], y: np.ndarray, share: float, rounds: int) -> list[np.ndarray]:
@@ -116,11 +137,21 @@ def _co_train(views: list[np.ndarray], y: np.ndarray, share: float, rounds: int)
     return weights
 
 
-def _calibrate(odds: np.ndarray, y: np.ndarray, shift: float) -> np.ndarray:
-    """Slope of each column of log odds and the intercept, by logistic regression on the labels."""
-    w = fit_softmax(odds / 10, y, 2, l2=1e-3)
-    slopes = np.maximum(0.0, w[:-1, 1] - w[:-1, 0]) / 10
-    return np.append(slopes, w[-1, 1] - w[-1, 0] + shift)
+def _calibrate(odds: np.ndarray, y: np.ndarray, shift: float, l2: float = 1e-3) -> np.ndarray:
+    """Slope of each column of log odds and the intercept, by logistic regression on the labels.
+
+    A column that the others make worse than useless gets no weight.
+    """
+    size = np.abs(odds).mean(axis=0) + 1e-9
+    x = np.hstack([odds / size, np.ones((len(odds), 1))])
+    w = np.zeros(x.shape[1])
+    for _ in range(25):  # Newton's method
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        curvature = (x.T * (p * (1 - p))) @ x / len(x) + l2 * np.eye(len(w))
+        w -= np.linalg.solve(curvature, x.T @ (p - y) / len(x) + l2 * w)
+    if (against := w[:-1] < 0).any():
+        return _calibrate(np.where(against, 0.0, odds), y, shift, l2)
+    return np.append(w[:-1] / size, w[-1] + shift)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
