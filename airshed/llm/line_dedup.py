@@ -60,7 +60,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     work = Workspace(docs.sparkSession, "line-dedup")
     places = [f"line{k}" for k in range(LINES)]
     order = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id"), F.col("_row_key"), *places)
-    rows = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row_key"), F.struct("*").alias("_row"))
     windows = work.store(rows.select("doc_id", "_row_key", F.inline(_windows(F.col("text")))))
     repeated = work.store(windows.groupBy("window").agg(F.count("*").alias("n"), F.min(order).alias("first")).where("n > 1").select("window", "first"))
     later = windows.join(repeated, "window").where(order > F.col("first"))
@@ -76,11 +76,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     listed = may_contain(marked, "_row_key")(F.col("_row_key"))
     joined = rows.where(listed).join(marked, "_row_key", "left")
     whole = rows.where(~listed).withColumn("_cut", F.lit(None).cast("array<int>"))
-    return (
-        joined.unionByName(whole)
-        .withColumns({"text": text, "lines_removed": F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")), "emptied": F.col("_cut").isNotNull() & (_stripped(text) == "")})
-        .drop("_row_key", "_cut")
-    )
+    found = {
+        "text": text,
+        "lines_removed": F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")),
+        "emptied": F.col("_cut").isNotNull() & (_stripped(text) == ""),
+    }
+    changed = joined.unionByName(whole).select("_row", F.struct(*(value.alias(name) for name, value in found.items())).alias("_found"))
+    columns = {name: "_row" for name in docs.columns} | dict.fromkeys(found, "_found")
+    return changed.select(*(F.col(side).getField(name).alias(name) for name, side in columns.items()))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

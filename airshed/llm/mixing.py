@@ -169,11 +169,10 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float
     _, model, steps = document_rates(docs, labelled, weights)
     if not steps:
         return docs
-    parted = docs.withColumn("_membership", memberships(F.col("text"), model))
-    fraction = F.expr("pmod(xxhash64(doc_id), 1000000) / 1000000")
-    copies = F.floor(F.round(rate(F.col("_membership"), steps), 2) + fraction).cast("int")
-    repeated = parted.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-    return repeated.drop("_membership", "_copy")
+    fraction = F.expr("pmod(xxhash64(doc_id), 1000000) / 1000000").alias("fraction")
+    parted = docs.select(memberships(F.col("text"), model).alias("membership"), fraction, F.struct("*").alias("row"))
+    copies = F.floor(F.round(rate(F.col("membership"), steps), 2) + F.col("fraction")).cast("int")
+    return parted.select(F.explode(F.array_repeat("row", copies)).alias("row")).select("row.*")
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:

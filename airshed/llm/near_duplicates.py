@@ -301,15 +301,14 @@ def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8
     steps = Workspace(docs.sparkSession, "near-duplicates")
     classes = steps.result(_classified(docs, steps, ngram, threshold, recall).where("doc_id is not null").select("copy_key", "kept_key"))
     counted = work.store(
-        classes.groupBy("copy_key").agg(F.count("*").alias("n"), F.min("kept_key").alias("kept_key"))
-        .where("n > 1 or kept_key <> copy_key").withColumnRenamed("copy_key", "_copy_key")
+        classes.groupBy("copy_key").agg(F.count("*").alias("n"), F.min("kept_key").alias("kept_key")).where("n > 1 or kept_key <> copy_key")
     )
-    keyed = docs.withColumn("_copy_key", F.xxhash64("doc_id", "text"))
-    listed = may_contain(counted, "_copy_key")(F.col("_copy_key"))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("copy_key"), F.struct("*").alias("row"))
+    listed = may_contain(counted, "copy_key")(F.col("copy_key"))
     suspects = keyed.where(listed)
-    others = keyed.where(~listed).unionByName(suspects.join(counted, "_copy_key", "left_anti").select(keyed.columns))
-    repeated = suspects.join(counted.where("kept_key = _copy_key"), "_copy_key", "left_semi").dropDuplicates(["_copy_key"]).select(keyed.columns)
-    return others.unionByName(repeated).drop("_copy_key")
+    others = keyed.where(~listed).unionByName(suspects.join(counted, "copy_key", "left_anti"))
+    repeated = suspects.join(counted.where("kept_key = copy_key"), "copy_key", "left_semi").dropDuplicates(["copy_key"])
+    return others.unionByName(repeated).select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,10 +167,10 @@ def estimate_accuracies(patterns: list[tuple[list[int], int]], rounds: int = 200
     return found
 
 
-def _judged(docs: DataFrame, columns: list[str], min_words: int, max_repeated_percent: int, least: float) -> DataFrame:
-    """The given columns of every row, with its measures, votes and verdict in ``_verdict``."""
+def _judged(docs: DataFrame, carried: Column, min_words: int, max_repeated_percent: int, least: float) -> DataFrame:
+    """The given column of every row as ``carried``, with measures, votes and verdict in ``_verdict``."""
     work = Workspace(docs.sparkSession, "quality-rules")
-    measured = docs.select(*columns, text_measures().alias("_m"))
+    measured = docs.select(carried.alias("carried"), text_measures().alias("_m"))
     votes = [F.when(r.measure <= r.good, 1).when(r.measure > r.bad, -1).otherwise(0).alias(r.name) for r in rules()]
     stored = work.store(measured.withColumn("_votes", F.struct(*votes)))
     patterns = stored.where("_m.n_words > 0").groupBy("_votes").count().collect()
@@ -183,7 +183,7 @@ def _judged(docs: DataFrame, columns: list[str], min_words: int, max_repeated_pe
     failed = (n < min_words) | (100 * repeated > max_repeated_percent * n)
     measures = [F.col(f"_m.{c}").cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     verdict = F.struct(*measures, failed.alias("base_failed"), (~failed & (quality >= least)).alias("kept"), quality.alias("quality"), F.col("_votes").alias("votes"))
-    return stored.select(*columns, verdict.alias("_verdict"))
+    return stored.select("carried", verdict.alias("_verdict"))
 
 
 def judge_quality(docs: DataFrame, min_words: int = 10, max_repeated_percent: int = 20, least: float = 0.5) -> DataFrame:
@@ -196,12 +196,12 @@ def judge_quality(docs: DataFrame, min_words: int = 10, max_repeated_percent: in
     ``quality`` reaches ``least``.  A null or blank text has no words and fails.
     An empty table gives an empty result.
     """
-    return _judged(docs, ["doc_id"], min_words, max_repeated_percent, least).select("doc_id", "_verdict.*")
+    return _judged(docs, F.col("doc_id"), min_words, max_repeated_percent, least).select(F.col("carried").alias("doc_id"), "_verdict.*")
 
 
 def keep_good(docs: DataFrame, min_words: int = 10, max_repeated_percent: int = 20, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
-    return _judged(docs, docs.columns, min_words, max_repeated_percent, least).where("_verdict.kept").select(docs.columns)
+    return _judged(docs, F.struct("*"), min_words, max_repeated_percent, least).where("_verdict.kept").select("carried.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

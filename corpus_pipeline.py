@@ -26,7 +26,7 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut repeated passages; documents of which nothing else is left go."""
-    cut = remove_repeated_passages(docs).where(~F.col("emptied")).select(docs.columns)
+    cut = remove_repeated_passages(docs).where(~F.col("emptied")).select(*(F.col(f"`{c}`") for c in docs.columns))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
