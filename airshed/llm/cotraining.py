@@ -97,12 +97,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 2000, per_fi
     centre, spread = metadata.mean(axis=0), np.maximum(metadata.std(axis=0), 0.1)
     views = [content, (metadata - centre) / spread]
     examples = [x[taught].astype(np.float16) for x in views]
+    first = [fit_softmax(x[taught], y[taught], 2, l2=1e-3) for x in views]
 
     def fit(part: pa.Table) -> np.ndarray:
         own = _content_rows(part), (np.array(part["metadata"].to_pylist(), np.float32) - centre) / spread
         both = [np.concatenate([x.astype(np.float32), o]) for x, o in zip(examples, own, strict=True)]
         known_or_not = np.concatenate([y[taught], np.full(part.num_rows, -1, y.dtype)])
-        return np.concatenate([w.ravel() for w in _co_train(both, known_or_not, share, rounds)])
+        return np.concatenate([w.ravel() for w in _co_train(both, known_or_not, first, share, rounds)])
 
     found = averaged_fit(_views(docs).mapInArrow(features, "metadata array<double>, content binary"), per_fit, fit).astype(np.float32)
     weights = [w.reshape(-1, 2) for w in np.split(found, [2 * (SIZE + 1)])]
@@ -117,15 +118,11 @@ def _content_rows(table: pa.Table) -> np.ndarray:
     return np.stack([np.frombuffer(x.as_buffer(), np.float16) for x in table["content"]]).astype(np.float32)
 
 
-def _co_train(views: list[np.ndarray], y: np.ndarray, share: float, rounds: int) -> list[np.ndarray]:
-    """Exchange confident pseudo-labels; returns the last classifier of each view."""
+def _co_train(views: list[np.ndarray], y: np.ndarray, weights: list[np.ndarray], share: float, rounds: int) -> list[np.ndarray]:
+    """Exchange confident pseudo-labels, from classifiers of the labelled rows on; returns the last one of each view."""
     taught = [y.copy(), y.copy()]
     per_round = max(2, int((y < 0).sum()) // (4 * rounds))
-    weights = []
-    for turn in range(rounds + 1):
-        weights = [fit_softmax(x[t >= 0], t[t >= 0], 2, l2=1e-3) for x, t in zip(views, taught, strict=True)]
-        if turn == rounds:
-            break
+    for _ in range(rounds):
         for me, other in ((0, 1), (1, 0)):
             free = np.flatnonzero(taught[other] < 0)
             odds = _log_odds(views[me][free], weights[me])
@@ -134,6 +131,7 @@ def _co_train(views: list[np.ndarray], y: np.ndarray, share: float, rounds: int)
             fine = order[::-1][: max(1, int(per_round * share))] if len(free) else order
             taught[other][free[bad[odds[bad] < -2]]] = 0
             taught[other][free[fine[odds[fine] > 2]]] = 1
+        weights = [fit_softmax(x[t >= 0], t[t >= 0], 2, l2=1e-3, rounds=100, start=w) for x, t, w in zip(views, taught, weights, strict=True)]
     return weights
 
 

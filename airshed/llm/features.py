@@ -62,11 +62,14 @@ def averaged_fit(rows: DataFrame, per_fit: int, fit: Callable[[pa.Table], np.nda
     return np.array([value for _, value in sorted(parts.groupBy("place").agg(F.avg("value")).collect())])
 
 
-def fit_softmax(x: np.ndarray, y: np.ndarray, classes: int, l2: float = 1e-4, rounds: int = 300) -> np.ndarray:
-    """Weights (features and intercept by classes) of a softmax regression; ``y`` holds class numbers."""
+def fit_softmax(x: np.ndarray, y: np.ndarray, classes: int, l2: float = 1e-4, rounds: int = 300, start: np.ndarray | None = None) -> np.ndarray:
+    """Weights (features and intercept by classes) of a softmax regression; ``y`` holds class numbers.
+
+    From the weights of a similar problem as ``start``, fewer ``rounds`` suffice.
+    """
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     target = np.eye(classes, dtype=x.dtype)[y]
-    w = np.zeros((x.shape[1], classes), x.dtype)
+    w = np.zeros((x.shape[1], classes), x.dtype) if start is None else start.astype(x.dtype)
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, rounds + 1):
         gradient = x.T @ (softmax(x @ w) - target) / len(x) + l2 * w
