@@ -1,12 +1,15 @@
 """Plan checks: scans are pruned and filtered, and no query leaves the JVM."""
 
+import datetime as dt
 import os
 
 import pytest
 
+from airshed.operators import merge as M
 from airshed.plans import model, reports, sources
 from airshed.sources.layer_store import read_layer, write_layer
 from airshed.operators import reports as R
+from tests.builders import frames, psi_row
 
 
 def _plan(df):
@@ -77,3 +80,11 @@ def test_single_date_report_reads_only_readings_of_that_date(spark, data_root):
     lines = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
     above_scans = [above for above, line in zip(lines, lines[1:]) if "Relation [" in line]
     assert above_scans and all("Filter" in line and "2025-02-03" in line for line in above_scans)
+
+
+def test_batch_replay_shuffles_raw_rows_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(M, "running_totals", lambda df, *_, **__: seen.append(df) or df.selectExpr("*", "1 AS _position", "1 AS _running"))
+    raw, _ = frames(spark, [psi_row(dt.date(2025, 5, 9), 0, 0, "east", 1.0, 1.0, 1.0, 1.0, 1.0)], [])
+    M.ordered_batch_replay(raw)
+    assert _plan(seen[0]).count("Exchange hashpartitioning(ts") == 1
