@@ -14,13 +14,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from airshed.operators.merge import merge_readings, near_keys
+from airshed.operators.merge import dates_of_readings, resolve_versions
 from airshed.schemas import PM25_MEASURES, PM25_RAW, PSI_MEASURES, PSI_RAW, names
 from airshed.sources import history as H
 from airshed.sources import landed as L
-from airshed.sources.layer_store import by_date, replace_dates, stored_or_empty
-from airshed.storage import delete_work_dir, new_work_dir
+from airshed.sources.layer_store import replace_dates, stored_or_empty
+from airshed.storage import by_date, delete_work_dir, new_work_dir, sorted_by_date
 
 RAW_SCHEMAS = {"psi": PSI_RAW, "pm2.5": PM25_RAW}
 MEASURES = {"psi": PSI_MEASURES, "pm2.5": PM25_MEASURES}
@@ -155,16 +156,6 @@ def document_batch(landed: DataFrame, feed: str, load_ts=None, fields: L.Payload
     return split_rejects(document_rows(landed, feed, load_ts, fields), feed)
 
 
-def _without_load_time(df: DataFrame, feed: str):
-    return F.struct(*[df[c] for c in names(RAW_SCHEMAS[feed]) if c != "load_ts"])
-
-
-def new_versions(rows: DataFrame, known: DataFrame, feed: str) -> DataFrame:
-    """``rows`` that differ from every row of ``known`` in more than ``load_ts``."""
-    same_key = [rows[c].eqNullSafe(known[c]) for c in ("ts", "region")]
-    return rows.join(known, [*same_key, _without_load_time(rows, feed).eqNullSafe(_without_load_time(known, feed))], "left_anti")
-
-
 def load_documents(
     spark: SparkSession,
     landed: DataFrame,
@@ -197,36 +188,23 @@ def load_documents(
             same = [rejected[c].eqNullSafe(known[c]) for c in rejected.columns]
             rejected.join(known, same, "left_anti").write.mode("append").parquet(path)
     stored = read_raw(spark, raw_path, feed)
-    dates = _dates_of_readings(rows, stored)
+    dates = dates_of_readings(rows, stored)
     if dates:
-        _merge_rows(spark, rows, feed, raw_path, dates, staging)
+        _merge_rows(rows, stored, feed, raw_path, dates, staging)
     delete_work_dir(spark, staging)
     return dates
 
 
-def _dates_of_readings(rows: DataFrame, stored: DataFrame) -> list[dt.date]:
-    """Dates of ``rows`` and of every stored row of the same readings, found by a scan of their time ranges only."""
-    keys = rows.select("ts", "region").distinct()
-    near = near_keys(keys)
-    if near is None:
-        return []
-    held = stored.where(near).select("ts", "region", "reading_date").join(keys, ["ts", "region"], "left_semi")
-    return sorted(r[0] for r in rows.select("reading_date").union(held.select("reading_date")).distinct().collect() if r[0] is not None)
-
-
-def _merge_rows(spark: SparkSession, rows: DataFrame, feed: str, raw_path: str, dates: list[dt.date], staging: str) -> None:
+def _merge_rows(rows: DataFrame, stored: DataFrame, feed: str, raw_path: str, dates: list[dt.date], staging: str) -> None:
     touched = F.col("reading_date").isin(*dates)
-    old = read_raw(spark, raw_path, feed).where(touched)
+    spark, schema, old = rows.sparkSession, RAW_SCHEMAS[feed], stored.where(touched)
     superseded_path = f"{raw_path}_superseded"
     superseded = stored_or_empty(spark, superseded_path, old).where(touched)
-    fresh = new_versions(new_versions(rows, old, feed), superseded, feed)
-    by_date(old.unionByName(fresh), "reading_date").write.partitionBy("reading_date").parquet(f"{staging}/all")
-    candidates = read_raw(spark, f"{staging}/all", feed)
-    by_date(merge_readings(candidates, MEASURES[feed]), "reading_date").write.partitionBy("reading_date").parquet(f"{staging}/merged")
-    merged = read_raw(spark, f"{staging}/merged", feed)
-    losers = new_versions(new_versions(candidates, merged, feed), superseded, feed)
-    by_date(losers, "reading_date").write.mode("append").partitionBy("reading_date").parquet(superseded_path)
-    replace_dates(merged, raw_path, RAW_SCHEMAS[feed], "reading_date", dates)
+    resolve_versions(old, superseded, rows, MEASURES[feed]).write.parquet(f"{staging}/resolved")
+    resolved = spark.read.schema(T.StructType([*schema.fields, T.StructField("current", T.BooleanType())])).parquet(f"{staging}/resolved")
+    losers = sorted_by_date(resolved.where(~F.col("current")).drop("current"), "reading_date")
+    losers.write.mode("append").partitionBy("reading_date").parquet(superseded_path)
+    replace_dates(resolved.where("current").drop("current"), raw_path, schema, "reading_date", dates, arranged=True)
 
 
 def next_load_time(spark: SparkSession, data_dir: str) -> dt.datetime:

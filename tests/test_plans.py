@@ -88,3 +88,13 @@ def test_batch_replay_shuffles_raw_rows_once(spark, monkeypatch):
     raw, _ = frames(spark, [psi_row(dt.date(2025, 5, 9), 0, 0, "east", 1.0, 1.0, 1.0, 1.0, 1.0)], [])
     M.ordered_batch_replay(raw)
     assert _plan(seen[0]).count("Exchange hashpartitioning(ts") == 1
+
+
+def test_document_merge_shuffles_once_and_leaves_out_known_rows(spark):
+    day, at = dt.date(2025, 5, 9), dt.datetime(2025, 5, 10)
+    old, new = (psi_row(day, 0, 0, "east", v, v, v, 1.0, 1.0, updated=dt.datetime(2025, 5, 9, h), load=at) for v, h in ((1.0, 1), (2.0, 2)))
+    again = (*old[:-1], at + dt.timedelta(hours=1))
+    stored, arrived, nothing = (frames(spark, rows, [])[0] for rows in ([old], [new, again], []))
+    resolved = M.resolve_versions(stored, nothing, arrived)
+    assert _plan(resolved).count("Exchange ") == 1
+    assert sorted((r.pm10, r.current) for r in resolved.collect()) == [(1.0, False), (2.0, True)]
