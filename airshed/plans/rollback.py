@@ -52,10 +52,10 @@ def withdraw_loads(spark: SparkSession, root: str, first: dt.date, last: dt.date
         replaced = stored_or_empty(spark, f"{root}/{table}_superseded", raw[feed]).where(on_dates & ~in_range)
         keys = taken[feed].select("ts", "region").distinct()
         LD.append_raw(taken[feed], f"{root}/withdrawn/{table}", feed)
-        remaining = raw[feed].where(on_dates & ~in_range).unionByName(replaced.join(keys, ["ts", "region"], "left_semi")).distinct()
-        remaining.write.parquet(f"{work}/remaining/{table}")
+        remaining = raw[feed].where(on_dates & ~in_range).unionByName(replaced.join(keys, ["ts", "region"], "left_semi"))
+        remaining.repartitionByRange("ts", "region").distinct().write.parquet(f"{work}/remaining/{table}")
         staged = spark.read.schema(LD.RAW_SCHEMAS[feed]).parquet(f"{work}/remaining/{table}")
-        replace_dates(staged, f"{root}/{table}", LD.RAW_SCHEMAS[feed], "reading_date", touched)
+        replace_dates(staged, f"{root}/{table}", LD.RAW_SCHEMAS[feed], "reading_date", touched, arranged=True)
     LY.refresh_layers(*(LD.read_raw(spark, f"{root}/{table}", feed) for feed, table in TABLES.items()), f"{root}/layers", dates)
     delete_work_dir(spark, work)
     return changed_values(*(read_layer(spark, f"{root}/layers", "daily", v).where(F.col("measurement_date").isin(*dates)) for v in (before, None)))
