@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.plans import layers, loads
+from airshed.side_by_side import side_by_side
 from airshed.sources.acquire import fetch_feeds, land_payloads, landed_folder_files, previous_day_manifest
 from airshed.sources.landed import SECOND_LAYOUT, PayloadFields, parsed_documents
 from airshed.sources.layer_store import read_layer
 from airshed.sources.tables import read_table
-from airshed.storage import new_work_dir
+from airshed.storage import new_work_dir, stored
 
 FEEDS = {"psi": "psi_readings", "pm2.5": "pm25_readings"}
 
@@ -56,10 +57,14 @@ def backfill_documents(files: DataFrame, root: str, load_ts: dt.datetime | str,
     spark = files.sparkSession
     unusable = parsed_documents(files, fields).where(~F.col("complete"))
     unusable.select(F.col("path").alias("source_file"), F.lit("unparseable").alias("reject_reason")).write.parquet(f"{root}/rejects/files")
-    for feed, table in FEEDS.items():
-        rows, rejects = loads.document_batch(files, feed, load_ts, fields)
+
+    def load(feed: str, table: str) -> None:
+        # Stored first, so that documents are parsed once for both the raw table and the rejects.
+        rows, rejects = loads.split_rejects(stored(loads.document_rows(files, feed, load_ts, fields), "backfill-rows"), feed)
         loads.append_raw(rows, f"{root}/{table}", feed)
         rejects.write.parquet(f"{root}/rejects/{table}")
+
+    side_by_side(spark, *[partial(load, feed, table) for feed, table in FEEDS.items()])
     layers.build_layers(*(loads.read_raw(spark, f"{root}/{table}", feed) for feed, table in FEEDS.items()), f"{root}/layers")
     return read_layer(spark, f"{root}/layers", "daily")
 
