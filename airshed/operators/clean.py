@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.merge import KEY, insert_only_order, merge_readings, ranking_struct, upsert_order
 from airshed.schemas import PM25_MEASURES, PSI_MEASURES, UNIFIED, names
+from airshed.storage import in_ranges
 
 NATIONAL = "national"
 JOIN_KEYS = ["reading_date", "ts", "region"]
@@ -76,7 +77,7 @@ def current_pairs(
     pm25 = pm25.withColumn("psi_row", F.col("psi_row").cast(psi.schema["psi_row"].dataType))
     kept = F.max if mode == "upsert" else F.min
     both = psi.unionByName(pm25)
-    both = both.repartitionByRange(*KEY) if by_time else both
+    both = in_ranges(both, *KEY) if by_time else both
     return both.groupBy(*KEY).agg(kept("psi_row").alias("psi_row"), kept("pm25_row").alias("pm25_row"))
 
 

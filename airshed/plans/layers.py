@@ -26,7 +26,7 @@ from airshed.schemas import LAYERS
 from airshed.side_by_side import side_by_side
 from airshed.sources.layer_store import read_layer, write_layer
 from airshed.sources.versions import Version, next_version, publish, read_version, read_versioned, stored_dates, write_versioned
-from airshed.storage import new_work_dir
+from airshed.storage import in_ranges, new_work_dir
 
 ALL_LAYERS = ("unified", "wide", "fact", "hourly", "daily", "date_dim", "location_dim")
 
@@ -57,7 +57,7 @@ def _publish_layers(unified: DataFrame, root: str, dates: list[dt.date] | None,
 
     def rollups() -> None:
         # Ranges of dates and regions suit both the averages and the write, which takes one shuffle instead of two.
-        write_versioned(hourly_by_region(own.repartitionByRange("reading_date", "region")), root, "hourly", number, arranged=True)
+        write_versioned(hourly_by_region(in_ranges(own, "reading_date", "region")), root, "hourly", number, arranged=True)
         if "daily" in layers:
             hourly = read_versioned(spark, root, "hourly", Version(number, dict.fromkeys(written, number)))
             write_versioned(daily_by_region(hourly), root, "daily", number)

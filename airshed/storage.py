@@ -10,11 +10,15 @@ because a machine-local folder would not survive the loss of that machine.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Rows that one task of ``in_ranges`` gets, so that it can sort or group them in memory.
+TASK_ROWS = 500_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, setting a local one only when unset."""
@@ -47,6 +51,16 @@ def delete_work_dir(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def in_ranges(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out by ranges of ``columns``, about ``TASK_ROWS`` to a task however many there are.
+
+    Readings compress so well that partitions sized by their shuffled bytes hold more rows than a task can sort
+    in memory.  The rows are counted first, so ``df`` should be cheap to read.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / TASK_ROWS))
+    return df.repartitionByRange(tasks, *columns)
+
+
 def by_date(df: DataFrame, date_col: str) -> DataFrame:
     """Cluster rows by their partition date before a partitioned write.
 

@@ -5,11 +5,13 @@ import os
 
 import pytest
 
+from airshed import storage
 from airshed.operators import merge as M
+from airshed.operators.clean import unified_readings
 from airshed.plans import model, reports, sources
 from airshed.sources.layer_store import read_layer, write_layer
 from airshed.operators import reports as R
-from tests.builders import frames, psi_row
+from tests.builders import frames, pm25_row, psi_row
 
 
 def _plan(df):
@@ -98,3 +100,13 @@ def test_document_merge_shuffles_once_and_leaves_out_known_rows(spark):
     resolved = M.resolve_versions(stored, nothing, arrived)
     assert _plan(resolved).count("Exchange ") == 1
     assert sorted((r.pm10, r.current) for r in resolved.collect()) == [(1.0, False), (2.0, True)]
+
+
+def test_tasks_that_sort_readings_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_ROWS", 10)
+    day = dt.date(2025, 5, 9)
+    rows = [(h, m) for h in range(24) for m in range(60)]
+    psi, pm25 = frames(spark, [psi_row(day, h, m, "east", 1.0, 1.0, 1.0, 1.0, 1.0) for h, m in rows], [pm25_row(day, h, m, "east", 1.0) for h, m in rows])
+    unified = unified_readings(psi, pm25, by_time=True)
+    assert unified.count() == len(rows)
+    assert unified.rdd.getNumPartitions() >= 2 * len(rows) // 10
