@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airshed.plans import layers as LY
 from airshed.plans import loads as LD
 from airshed.schemas import PM25_RAW, PSI_RAW, names
+from airshed.storage import in_ranges
 
 # The trigger interval keeps layers within the 30-minute freshness target.
 DEFAULT_TRIGGER = "15 minutes"
@@ -48,20 +49,19 @@ def raw_streams(
 def refresh_batch(
     batch: DataFrame, state_root: str, layers_root: str, layers: tuple[str, ...]
 ) -> None:
-    """Append one micro-batch to the state raw tables and refresh the layers of its dates."""
+    """Append one micro-batch to the state raw tables and refresh the layers of its dates.
+
+    Each step reads the batch from its files again: cached rows would take the memory that the steps sort in.
+    """
     spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        new_psi = batch.where(F.col("feed") == "psi").select(*names(PSI_RAW))
-        new_pm25 = batch.where(F.col("feed") == "pm2.5").select(*names(PM25_RAW))
-        psi_path, pm25_path = f"{state_root}/psi_readings", f"{state_root}/pm25_readings"
-        LD.append_raw(new_psi, psi_path, "psi")
-        LD.append_raw(new_pm25, pm25_path, "pm2.5")
-        psi_all, pm25_all = LD.read_raw(spark, psi_path, "psi"), LD.read_raw(spark, pm25_path, "pm2.5")
-        dates = LY.affected_dates(psi_all, pm25_all, new_psi, new_pm25)
-        LY.refresh_layers(psi_all, pm25_all, layers_root, dates, layers)
-    finally:
-        batch.unpersist()
+    new_psi = batch.where(F.col("feed") == "psi").select(*names(PSI_RAW))
+    new_pm25 = batch.where(F.col("feed") == "pm2.5").select(*names(PM25_RAW))
+    psi_path, pm25_path = f"{state_root}/psi_readings", f"{state_root}/pm25_readings"
+    for new, path, feed in ((new_psi, psi_path, "psi"), (new_pm25, pm25_path, "pm2.5")):
+        LD.append_raw(in_ranges(new, "reading_date", "region", "ts"), path, feed, arranged=True)
+    psi_all, pm25_all = LD.read_raw(spark, psi_path, "psi"), LD.read_raw(spark, pm25_path, "pm2.5")
+    dates = LY.affected_dates(psi_all, pm25_all, new_psi, new_pm25)
+    LY.refresh_layers(psi_all, pm25_all, layers_root, dates, layers)
 
 
 def start_layer_refresh(
